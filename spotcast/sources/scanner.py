@@ -41,7 +41,7 @@ def unit_time(c: Column, seconds_per_unit: int = SECONDS_PER_UNIT) -> Column:
     """Wall-clock time of a unit count, null when unusable or out of range."""
     seconds = unit_seconds(c, seconds_per_unit)
     return F.when(F.coalesce(_in_range(seconds), F.lit(False)),
-                  F.timestampadd("SECOND", seconds.cast("bigint"),
+                  F.timestamp_add("SECOND", seconds.cast("bigint"),
                                  F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
 
 

@@ -22,7 +22,7 @@ REJECT_COLUMNS = ["seq", "lat", "lng", "obs_day", "reason"]
 
 def text_day(c):
     """A real calendar date written as exactly eight digits, else null."""
-    return F.when(F.coalesce(c.rlike(DAY_PATTERN), F.lit(False)), F.try_to_date(c, F.lit(DAY_TEXT_FORMAT)))
+    return F.when(F.coalesce(c.rlike(DAY_PATTERN), F.lit(False)), F.try_to_date(c, DAY_TEXT_FORMAT))
 
 
 def classify_cache(cache: DataFrame) -> DataFrame:
