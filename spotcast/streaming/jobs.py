@@ -188,3 +188,26 @@ def stream_weather_cache_upsert(spark: SparkSession, base_dir: str, output: str
 
     run_available(table_stream(spark, base_dir, WEATHER_RESPONSES), handle, f"{output}/_checkpoint")
     return latest_version(2 ** 62).select(*KEY_COLUMNS, *MEASURES)
+
+
+# --- what the streams must add up to, stated in DuckDB SQL over the whole tables ----------------
+
+def _stream_sql():
+    from spotcast.plans import enrichment, ingest
+    from spotcast.plans.sql_terms import cell_x, cell_y, finite
+    cells = f"""
+SELECT ts, {cell_x()} AS x, {cell_y()} AS y FROM sightings WHERE {finite('lat')} AND {finite('lng')}
+"""
+    hourly = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, ts) AS window_start, x, y, count(*) AS n FROM ({cells}) GROUP BY ALL
+"""
+    sliding = f"""
+SELECT time_bucket(INTERVAL 15 MINUTE, ts) - k * INTERVAL 15 MINUTE AS window_start, x, y, count(*) AS n
+FROM ({cells}), range(4) t(k) GROUP BY ALL
+"""
+    return (hourly, sliding, enrichment.ENRICH_SIGHTINGS_WEATHER_SQL, ingest.PARSE_SIGHTING_LINES_SQL,
+            f"SELECT DISTINCT * FROM ({ingest.CONVERT_SCANNER_FEED_SQL})", enrichment.UPDATE_WEATHER_CACHE_SQL)
+
+
+(STREAM_CELL_COUNTS_HOURLY_SQL, STREAM_HOT_CELLS_SLIDING_SQL, STREAM_ENRICH_SIGHTINGS_SQL,
+ STREAM_PARSE_SIGHTING_FILES_SQL, STREAM_SCANNER_INGEST_SQL, STREAM_WEATHER_CACHE_UPSERT_SQL) = _stream_sql()
