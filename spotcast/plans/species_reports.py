@@ -172,7 +172,7 @@ WITH o AS (
          lag(ts) OVER (PARTITION BY spawnpoint_id ORDER BY ts) AS prev FROM sightings
 ), s AS (
   SELECT *, sum(CASE WHEN prev IS NULL OR ts >= prev + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
-              OVER (PARTITION BY spawnpoint_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM o
+              OVER (PARTITION BY spawnpoint_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM o
 )
 SELECT spawnpoint_id, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS session_end,
        count(*) AS n, count(DISTINCT species_id) AS n_species

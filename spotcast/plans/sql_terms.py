@@ -22,11 +22,11 @@ def is_nan(c: str) -> str:
 
 
 def finite(c: str) -> str:
-    return f"({c} > -{INF} AND {c} < {INF})"
+    return f"coalesce({c} > -{INF} AND {c} < {INF}, false)"
 
 
 def has_temp(c: str = "temp_f") -> str:
-    return f"({c} < {NAN})"
+    return f"coalesce({c} < {NAN}, false)"
 
 
 def cell_x(lat: str = "lat") -> str:
