@@ -69,37 +69,50 @@ def _undirected_edges(keys: DataFrame, radius: float) -> DataFrame:
                     F.struct(F.col("w_lat").alias("lat"), F.col("w_lng").alias("lng")).alias("nbr")))
 
 
-def proximity_clusters(spark: SparkSession, keys: DataFrame, radius: float = DEFAULT_RADIUS,
+def _follow(labels: DataFrame) -> DataFrame:
+    """Replace each label by its own label: one pointer-jumping hop."""
+    hop = labels.select("obs_day", F.col("node").alias("label"), F.col("label").alias("_ll"))
+    return (labels.join(hop, ["obs_day", "label"], "left")
+            .withColumn("label", F.least("label", F.coalesce("_ll", "label"))).drop("_ll"))
+
+
+def proximity_clusters(spark: SparkSession, keys: DataFrame, work: str, radius: float = DEFAULT_RADIUS,
                        max_rounds: int = 200) -> DataFrame:
     """Connected components of same-day places linked by the proximity rule.
 
-    Each place starts labelled with itself; every round takes the least label
-    among its neighbours and then follows labels one more hop (pointer jumping),
-    which roughly halves the remaining distance to the component's least place.
-    Labels are checkpointed each round to cut lineage.  The component label is
-    the least (lat, lng) of the component.
+    Each place starts labelled with the least of itself and its neighbours;
+    every round takes the least label among its neighbours and then follows
+    labels one more hop (pointer jumping), which roughly halves the remaining
+    distance to the component's least place.  Each round's labels are written
+    to ``work`` and read back, which cuts the lineage completely (a checkpoint
+    would keep the growing plan around for statistics).  The component label
+    is the least (lat, lng) of the component.
     """
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
     nodes = keys.select("obs_day", F.struct("lat", "lng").alias("node")).distinct()
-    edges = _undirected_edges(keys, radius).checkpoint(eager=True)
-    labels = (nodes.join(edges.groupBy("obs_day", "node").agg(F.min("nbr").alias("_m")),
-                         ["obs_day", "node"], "left")
-              .select("obs_day", "node", F.least(F.col("node"), F.coalesce(F.col("_m"), F.col("node"))).alias("label"))
-              .checkpoint(eager=True))
-    for _ in range(max_rounds):
+    edges = written(_undirected_edges(keys, radius), "edges")
+    first = edges.groupBy("obs_day", "node").agg(F.min("nbr").alias("_m"))
+    labels = written(nodes.join(first, ["obs_day", "node"], "left")
+                     .select("obs_day", "node",
+                             F.least(F.col("node"), F.coalesce(F.col("_m"), F.col("node"))).alias("label")),
+                     "labels_0")
+    for round_no in range(1, max_rounds + 1):
         via_nbr = (edges.join(labels.select("obs_day", F.col("node").alias("nbr"), F.col("label").alias("_nl")),
                               ["obs_day", "nbr"])
                    .groupBy("obs_day", "node").agg(F.min("_nl").alias("_nl")))
         step = (labels.join(via_nbr, ["obs_day", "node"], "left")
-                .select("obs_day", "node", F.least("label", F.coalesce("_nl", "label")).alias("label")))
-        jump = (step.join(step.select("obs_day", F.col("node").alias("label"), F.col("label").alias("_ll")),
-                          ["obs_day", "label"], "left")
-                .select("obs_day", "node", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-                .checkpoint(eager=True))
-        changed = (jump.join(labels.select("obs_day", "node", F.col("label").alias("_old")), ["obs_day", "node"])
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jump
-        if changed == 0:
+                .select("obs_day", "node", F.col("label").alias("_old"),
+                        F.least("label", F.coalesce("_nl", "label")).alias("label")))
+        jumped = _follow(_follow(step))
+        labels = written(jumped.withColumn("_changed", F.col("label") != F.col("_old")).drop("_old"),
+                         f"labels_{round_no}")
+        if labels.filter("_changed").limit(1).count() == 0:
             break
+        labels = labels.drop("_changed")
+    labels = labels.drop("_changed")
     sizes = labels.groupBy("obs_day", "label").agg(F.count(F.lit(1)).alias("comp_size"))
     return (labels.join(sizes, ["obs_day", "label"])
             .select(F.col("node.lat").alias("lat"), F.col("node.lng").alias("lng"), "obs_day",

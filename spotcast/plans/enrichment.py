@@ -176,9 +176,10 @@ def write_weather_text(spark: SparkSession, base_dir: str, output: str | None =
         F.to_date(F.get(parts, 2), "yyyyMMdd").alias("obs_day"), F.col("value").alias("line"))
 
 
-def proximity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+def proximity_clusters(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Each day's sighting keys grouped into chains of places linked by the proximity rule."""
-    return cluster_keys(spark, _keys(spark, base_dir))
+    work = work or work_dir(spark, "proximity_clusters")
+    return cluster_keys(spark, _keys(spark, base_dir), work)
 
 
 # --- the enrichment job -----------------------------------------------------------------
