@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from spotcast.operators import activity
 from spotcast.operators import species as species_ops
 from spotcast.operators.grid import has_temperature
+from spotcast.operators.sampling import stratified_sample
 from spotcast.plans.sql_terms import has_temp
 from spotcast.sources.tables import RARITY, SIGHTING_COLUMNS, SIGHTINGS, SPECIES, read_table
 
@@ -211,17 +212,10 @@ def approx_temperature_quantiles(spark: SparkSession, base_dir: str) -> DataFram
 
 def stratified_species_sample(spark: SparkSession, base_dir: str, fraction: float = SAMPLE_FRACTION,
                               seed: int = 7) -> DataFrame:
-    """About ``fraction`` of each species' rows, drawn at random, at least one per species.
+    """One percent of each species' rows, at least one, drawn at random.
 
-    Each row draws a uniform number; rows under ``fraction`` are kept
-    (Bernoulli sampling, no shuffle).  A species none of whose rows was drawn
-    keeps its row with the smallest draw, found by a partial aggregate, so no
-    species is lost and no species is sorted in one task.
+    Each species gets exactly max(1, round(fraction * n)) of its n rows; the
+    sampler never ranks a whole species in one task (see ``operators.sampling``).
     """
-    rows = _sightings(spark, base_dir).select(*SIGHTING_COLUMNS).withColumn("_u", F.rand(seed))
-    drawn = rows.filter(F.col("_u") < fraction).drop("_u")
-    least = (rows.groupBy("species_id")
-             .agg(F.min(F.struct("_u", *[c for c in SIGHTING_COLUMNS if c != "species_id"])).alias("_m"))
-             .filter(F.col("_m._u") >= fraction)
-             .select(*[F.col(f"_m.{c}").alias(c) if c != "species_id" else F.col(c) for c in SIGHTING_COLUMNS]))
-    return drawn.unionByName(least)
+    rows = _sightings(spark, base_dir).select(*SIGHTING_COLUMNS)
+    return stratified_sample(rows, "species_id", fraction, seed)

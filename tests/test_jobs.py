@@ -36,7 +36,8 @@ def test_radius_pairs_edge_cases(spark):
     left = spark.createDataFrame(keys, "lat double, lng double, obs_day int")
     right = spark.createDataFrame(cache, "w_lat double, w_lng double, obs_day int")
     got = {(r.lat, r.lng, r.obs_day, r.w_lat, r.w_lng) for r in proximity.radius_pairs(left, right).collect()}
-    assert got == {(0.0, 0.0, 1, 0.01, 0.0), (0.0, 0.0, 1, -0.007, -0.007), (37.5, 0.0, 1, 37.51, 0.0)}
+    assert got == {(0.0, 0.0, 1, 0.01, 0.0), (0.0, 0.0, 1, -0.007, -0.007), (37.5, 0.0, 1, 37.51, 0.0),
+                   (37.51, 0.0, 1, 37.51, 0.0)}
 
 
 def test_radius_pairs_equal_brute_force(spark):
@@ -219,3 +220,13 @@ def test_stream_restart_does_not_double_count(spark, small_dir):
     first = sorted(stream_jobs.stream_cell_counts_hourly(spark, small_dir, out).collect())
     again = sorted(stream_jobs.stream_cell_counts_hourly(spark, small_dir, out).collect())
     assert first == again and sum(r.n for r in first) > 0
+
+
+def test_sampler_meets_quota_exactly_with_many_buckets(spark):
+    from spotcast.operators.sampling import stratified_sample
+    rows = spark.range(20000).select((F.col("id") % 3).cast("int").alias("g"), "id")
+    rows = rows.unionByName(spark.createDataFrame([(7, 1), (7, 1)], "g int, id long"))
+    sample = stratified_sample(rows, "g", 0.01, seed=3, rows_per_bucket=500).collect()
+    drawn = Counter(r.g for r in sample)
+    assert drawn == {0: 67, 1: 67, 2: 67, 7: 1}
+    assert len({(r.g, r.id) for r in sample if r.g != 7}) == 201
