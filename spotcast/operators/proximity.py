@@ -80,13 +80,14 @@ def proximity_clusters(spark: SparkSession, keys: DataFrame, work: str, radius:
                        max_rounds: int = 200) -> DataFrame:
     """Connected components of same-day places linked by the proximity rule.
 
-    Each place starts labelled with the least of itself and its neighbours;
-    every round takes the least label among its neighbours and then follows
-    labels one more hop (pointer jumping), which roughly halves the remaining
-    distance to the component's least place.  Each round's labels are written
-    to ``work`` and read back, which cuts the lineage completely (a checkpoint
-    would keep the growing plan around for statistics).  The component label
-    is the least (lat, lng) of the component.
+    Every place points at a label, initially the least of itself and its
+    neighbours.  Each round (i) takes the least label seen across each edge,
+    (ii) hooks the root a label points to onto a smaller label seen across an
+    edge, so whole label trees merge rather than single places, and (iii) follows
+    labels two hops (pointer jumping).  Rounds stop when no label changes; the
+    label is then the least (lat, lng) of the component.  Each round's labels
+    are written to ``work`` and read back, which cuts the lineage completely (a
+    checkpoint would keep the growing plan around for statistics).
     """
     def written(df: DataFrame, name: str) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{work}/{name}")
@@ -100,12 +101,16 @@ def proximity_clusters(spark: SparkSession, keys: DataFrame, work: str, radius:
                              F.least(F.col("node"), F.coalesce(F.col("_m"), F.col("node"))).alias("label")),
                      "labels_0")
     for round_no in range(1, max_rounds + 1):
-        via_nbr = (edges.join(labels.select("obs_day", F.col("node").alias("nbr"), F.col("label").alias("_nl")),
-                              ["obs_day", "nbr"])
-                   .groupBy("obs_day", "node").agg(F.min("_nl").alias("_nl")))
-        step = (labels.join(via_nbr, ["obs_day", "node"], "left")
+        across = (edges
+                  .join(labels.select("obs_day", "node", F.col("label").alias("_ln")), ["obs_day", "node"])
+                  .join(labels.select("obs_day", F.col("node").alias("nbr"), F.col("label").alias("_lb")),
+                        ["obs_day", "nbr"]))
+        via_nbr = across.groupBy("obs_day", "node").agg(F.min("_lb").alias("_nl"))
+        hooks = (across.filter(F.col("_lb") < F.col("_ln"))
+                 .groupBy("obs_day", F.col("_ln").alias("node")).agg(F.min("_lb").alias("_hook")))
+        step = (labels.join(via_nbr, ["obs_day", "node"], "left").join(hooks, ["obs_day", "node"], "left")
                 .select("obs_day", "node", F.col("label").alias("_old"),
-                        F.least("label", F.coalesce("_nl", "label")).alias("label")))
+                        F.least("label", F.coalesce("_nl", "label"), F.coalesce("_hook", "label")).alias("label")))
         jumped = _follow(_follow(step))
         labels = written(jumped.withColumn("_changed", F.col("label") != F.col("_old")).drop("_old"),
                          f"labels_{round_no}")
