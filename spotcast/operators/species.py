@@ -30,8 +30,14 @@ def read_rarity(rarity: DataFrame, species: DataFrame) -> DataFrame:
                     F.coalesce(F.col("species_id"), F.lit(UNKNOWN_ID)).cast("int").alias("species_id")))
 
 
-def listed_species_ids(rarity: DataFrame, species: DataFrame) -> DataFrame:
-    """Ids of the species named on the rarity list; names matching no species list nothing."""
+def listed_species_ids(rarity: DataFrame, species: DataFrame, min_count: int | None = None) -> DataFrame:
+    """Ids of the species named on the rarity list; names matching no species list nothing.
+
+    With ``min_count`` only entries counted at least that often are listed, which
+    narrows the list to the frequent species.
+    """
+    if min_count is not None:
+        rarity = rarity.filter(F.col("n") >= min_count)
     names = rarity.select("name").distinct()
     return species.select("species_id", "name").join(names, "name", "left_semi").select("species_id").distinct()
 

@@ -130,3 +130,22 @@ def request_paths(misses: DataFrame) -> DataFrame:
     path = F.concat(F.lit("history_"), day_text(F.col("obs_day")), F.lit("/q/"),
                     double_text(F.col("lat")), F.lit(","), double_text(F.col("lng")), F.lit(".json"))
     return misses.select(*KEY_COLUMNS, path.alias("request"))
+
+
+RESPONSE_SCHEMA = "lat double, lng double, obs_day date, fetched_at timestamp_ntz, response_id long, body string"
+
+
+def call_provider(misses: DataFrame, fetch_batch, output: str) -> DataFrame:
+    """Ask a weather provider once for each missing key and save its raw answers.
+
+    ``fetch_batch`` takes a pandas DataFrame of keys (lat, lng, obs_day) and
+    returns one row per key with ``fetched_at``, ``response_id`` and ``body``
+    added; it runs inside the tasks on Arrow batches.  Keys are made distinct
+    first, and the answers are written to ``output`` before anything reads them,
+    so a retried task or a second reader never repeats a call.  Extract the
+    weather with ``sources.responses.latest_weather``.
+    """
+    keys = misses.select(*KEY_COLUMNS).distinct()
+    keys.mapInPandas(lambda batches: (fetch_batch(b) for b in batches), RESPONSE_SCHEMA) \
+        .write.mode("errorifexists").parquet(output)
+    return misses.sparkSession.read.parquet(output)

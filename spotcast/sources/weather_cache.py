@@ -78,3 +78,18 @@ def conflicts(parsed: DataFrame) -> DataFrame:
                  F.min("temp_f").alias("min_temp"),
                  F.max("temp_f").alias("max_temp"))
             .filter(F.col("n_variants") >= 2))
+
+
+def read_weather_text(spark, paths) -> DataFrame:
+    """Read five-column cache lines ``lat,lng,yyyyMMdd,rainfall,temp_f`` as cache text fields.
+
+    Blank lines are skipped; ``seq`` numbers the lines in read order (later lines
+    win when the cache is merged).  The result feeds :func:`classify_cache`.
+    """
+    from spotcast.functions.text import is_blank
+
+    lines = spark.read.text(paths).filter(~is_blank(F.col("value")))
+    fields = F.split(F.col("value"), ",", -1)
+    return lines.select(F.monotonically_increasing_id().alias("seq"),
+                        *[F.get(fields, i).alias(name)
+                          for i, name in enumerate(["lat", "lng", "obs_day", "rainfall", "temp_f"])])

@@ -230,3 +230,34 @@ def test_sampler_meets_quota_exactly_with_many_buckets(spark):
     drawn = Counter(r.g for r in sample)
     assert drawn == {0: 67, 1: 67, 2: 67, 7: 1}
     assert len({(r.g, r.id) for r in sample if r.g != 7}) == 201
+
+
+def test_weather_text_round_trip(spark, small_dir):
+    from spotcast.sources.weather_cache import accepted_cache, classify_cache, read_weather_text
+    written = enrichment.write_weather_text(spark, small_dir)
+    folder = work_dir(spark, "test_weather_text")
+    written.select("line").write.text(folder)
+    back = accepted_cache(classify_cache(read_weather_text(spark, folder))).drop("seq")
+    merged = enrichment.merge_weather_cache(spark, small_dir).fillna(0.0, ["rainfall", "temp_f"])
+    assert back.exceptAll(merged).count() == 0 and merged.exceptAll(back).count() == 0
+
+
+def test_provider_is_called_once_per_distinct_key(spark):
+    import pandas as pd
+    from spotcast.sources.responses import latest_weather
+
+    def fake_service(keys: pd.DataFrame) -> pd.DataFrame:
+        # Made-up service answers for the test: rain 0.1, maximum 70 + latitude.
+        out = keys.copy()
+        out["fetched_at"] = pd.Timestamp("2016-10-01")
+        out["response_id"] = range(len(out))
+        out["body"] = [f'{{"history": {{"dailysummary": [{{"precipi": "0.1", "maxtempi": "{70 + lat}"}}]}}}}'
+                       for lat in out["lat"]]
+        return out
+
+    misses = spark.createDataFrame([(1.0, 2.0, "2016-09-01"), (1.0, 2.0, "2016-09-01"), (3.0, 4.0, "2016-09-02")],
+                                   "lat double, lng double, obs_day string").withColumn("obs_day", F.to_date("obs_day"))
+    answers = weather.call_provider(misses, fake_service, work_dir(spark, "test_provider"))
+    assert answers.count() == 2
+    got = {(r.lat, r.rainfall, r.temp_f) for r in latest_weather(answers).collect()}
+    assert got == {(1.0, 0.1, 71.0), (3.0, 0.1, 73.0)}
