@@ -25,16 +25,24 @@ def spawnpoint_activity(sightings: DataFrame) -> DataFrame:
                  F.count_distinct(F.to_date("ts")).alias("n_days")))
 
 
-def spawnpoint_sessions(sightings: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Bursts of activity per spawn point separated by quiet gaps of ``gap_minutes`` or more.
+def per_second_activity(sightings: DataFrame) -> DataFrame:
+    """Rows and species per (spawn point, second): the reduced input of sessionization.
 
-    A row starts a new session when it comes ``gap_minutes`` or more after the
-    previous row of its spawn point; equal times share a session.  The session
-    end is the last time plus the gap.
+    Partial results (for example from successive stream batches) combine with
+    :func:`merge_per_second`.
     """
-    per_second = (sightings.select("spawnpoint_id", "ts", "species_id")
-                  .groupBy("spawnpoint_id", "ts")
-                  .agg(F.count(F.lit(1)).alias("_n"), F.collect_set("species_id").alias("_species")))
+    return (sightings.select("spawnpoint_id", "ts", "species_id")
+            .groupBy("spawnpoint_id", "ts")
+            .agg(F.count(F.lit(1)).alias("_n"), F.collect_set("species_id").alias("_species")))
+
+
+def merge_per_second(parts: DataFrame) -> DataFrame:
+    return (parts.groupBy("spawnpoint_id", "ts")
+            .agg(F.sum("_n").alias("_n"), F.array_distinct(F.flatten(F.collect_list("_species"))).alias("_species")))
+
+
+def sessions_from_seconds(per_second: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Sessions from per-second activity: a new session starts after a gap of ``gap_minutes`` or more."""
     order = Window.partitionBy("spawnpoint_id").orderBy("ts")
     prev = F.lag("ts").over(order)
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
@@ -44,11 +52,21 @@ def spawnpoint_sessions(sightings: DataFrame, gap_minutes: int = SESSION_GAP_MIN
     return (numbered.groupBy("spawnpoint_id", "_session")
             .agg(F.min("ts").alias("session_start"),
                  (F.max("ts") + gap).alias("session_end"),
-                 F.sum("_n").alias("n"),
+                 F.sum("_n").cast("bigint").alias("n"),
                  F.size(F.array_distinct(F.flatten(F.collect_list("_species")))).cast("bigint").alias("n_species"))
             .drop("_session"))
 
 
+def spawnpoint_sessions(sightings: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Bursts of activity per spawn point separated by quiet gaps of ``gap_minutes`` or more.
+
+    A row starts a new session when it comes ``gap_minutes`` or more after the
+    previous row of its spawn point; equal times share a session.  The session
+    end is the last time plus the gap.
+    """
+    return sessions_from_seconds(per_second_activity(sightings), gap_minutes)
+
+
 def daily_species_counts(sightings: DataFrame) -> DataFrame:
     return (sightings.select(F.to_date("ts").alias("obs_day"), "species_id", "encounter_id")
             .groupBy("obs_day", "species_id")

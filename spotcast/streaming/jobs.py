@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from spotcast.operators import grid, weather
+from spotcast.operators import activity, grid, weather
 from spotcast.operators.joins import salted_left_join
 from spotcast.plans.enrichment import _merged_cache
 from spotcast.session import work_dir
@@ -190,6 +190,29 @@ def stream_weather_cache_upsert(spark: SparkSession, base_dir: str, output: str
     return latest_version(2 ** 62).select(*KEY_COLUMNS, *MEASURES)
 
 
+# --- spawn-point sessions over a stream ------------------------------------------------------
+
+def stream_spawnpoint_sessions(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Spawn-point sessions from a stream of sightings, late rows merged into their sessions.
+
+    Each batch writes its per-(spawn point, second) activity; sessions are cut
+    from the merged activity, so a late row joins (or bridges) the sessions
+    around it exactly as if it had arrived in order.
+    """
+    output = output or work_dir(spark, "stream_spawnpoint_sessions")
+    seconds_root = f"{output}/seconds"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        activity.per_second_activity(batch).write.mode("overwrite").parquet(batch_part(seconds_root, batch_id))
+
+    run_available(table_stream(spark, base_dir, SIGHTINGS), handle, f"{output}/_checkpoint")
+    parts = read_parts(spark, seconds_root)
+    if parts is None:
+        return spark.createDataFrame([], "spawnpoint_id string, session_start timestamp_ntz, "
+                                         "session_end timestamp_ntz, n bigint, n_species bigint")
+    return activity.sessions_from_seconds(activity.merge_per_second(parts.drop("batch")))
+
+
 # --- what the streams must add up to, stated in DuckDB SQL over the whole tables ----------------
 
 def _stream_sql():
@@ -205,9 +228,12 @@ SELECT time_bucket(INTERVAL 1 HOUR, ts) AS window_start, x, y, count(*) AS n FRO
 SELECT time_bucket(INTERVAL 15 MINUTE, ts) - k * INTERVAL 15 MINUTE AS window_start, x, y, count(*) AS n
 FROM ({cells}), range(4) t(k) GROUP BY ALL
 """
+    from spotcast.plans import species_reports
     return (hourly, sliding, enrichment.ENRICH_SIGHTINGS_WEATHER_SQL, ingest.PARSE_SIGHTING_LINES_SQL,
-            f"SELECT DISTINCT * FROM ({ingest.CONVERT_SCANNER_FEED_SQL})", enrichment.UPDATE_WEATHER_CACHE_SQL)
+            f"SELECT DISTINCT * FROM ({ingest.CONVERT_SCANNER_FEED_SQL})", enrichment.UPDATE_WEATHER_CACHE_SQL,
+            species_reports.SPAWNPOINT_SESSIONS_SQL)
 
 
 (STREAM_CELL_COUNTS_HOURLY_SQL, STREAM_HOT_CELLS_SLIDING_SQL, STREAM_ENRICH_SIGHTINGS_SQL,
- STREAM_PARSE_SIGHTING_FILES_SQL, STREAM_SCANNER_INGEST_SQL, STREAM_WEATHER_CACHE_UPSERT_SQL) = _stream_sql()
+ STREAM_PARSE_SIGHTING_FILES_SQL, STREAM_SCANNER_INGEST_SQL, STREAM_WEATHER_CACHE_UPSERT_SQL,
+ STREAM_SPAWNPOINT_SESSIONS_SQL) = _stream_sql()
