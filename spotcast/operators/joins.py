@@ -39,3 +39,26 @@ def salted_left_join(rows: DataFrame, lookup: DataFrame, on: list[str], key_coun
                      .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1)))
                      .drop("_splits"))
     return salted_rows.join(salted_lookup, [*on, "_salt"], "left").drop("_salt")
+
+
+def many_to_one_join(many: DataFrame, one: DataFrame, on: list[str], how: str = "left",
+                     rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+    """Join ``many`` (several rows per key) to ``one`` (at most one row per key).
+
+    Keys holding more than ``rows_per_split`` rows of ``many`` are served by a
+    broadcast of their few ``one`` rows, so their rows stay where they are; all
+    other keys take an ordinary shuffle join.  The hot keys number at most
+    rows / rows_per_split, and their lookup rows are counted before broadcasting.
+    """
+    hot_keys = (many.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows"))
+                .filter(F.col("_rows") > rows_per_split).select(*on))
+    n_hot = hot_keys.count()
+    if n_hot == 0:
+        return many.join(one, on, how)
+    if n_hot > MAX_BROADCAST_ROWS:
+        return many.join(one, on, how)
+    hot_one = checked_broadcast(one.join(F.broadcast(hot_keys), on, "left_semi"))
+    marked = many.join(F.broadcast(hot_keys.withColumn("_hot", F.lit(True))), on, "left")
+    hot_part = marked.filter(F.col("_hot").isNotNull()).drop("_hot").join(hot_one, on, how)
+    cold_part = marked.filter(F.col("_hot").isNull()).drop("_hot").join(one, on, how)
+    return hot_part.unionByName(cold_part)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from spotcast.functions.geo import is_finite
+from spotcast.operators.joins import many_to_one_join
 
 DEFAULT_RADIUS = 0.01
 _NEIGHBOURS = [(i, j) for i in (-1, 0, 1) for j in (-1, 0, 1)]
@@ -70,7 +71,13 @@ def _undirected_edges(keys: DataFrame, radius: float) -> DataFrame:
 
 
 def _follow(labels: DataFrame) -> DataFrame:
-    """Replace each label by its own label: one pointer-jumping hop."""
+    """Replace each label by its own label: one pointer-jumping hop.
+
+    Many places share a label, so the join is many-to-one and a large component
+    concentrates on one key.  Adaptive execution splits such a skewed partition
+    at run time (the many side of a left join may be split), which costs no
+    extra job per hop; the final size join isolates hot labels explicitly.
+    """
     hop = labels.select("obs_day", F.col("node").alias("label"), F.col("label").alias("_ll"))
     return (labels.join(hop, ["obs_day", "label"], "left")
             .withColumn("label", F.least("label", F.coalesce("_ll", "label"))).drop("_ll"))
@@ -119,6 +126,6 @@ def proximity_clusters(spark: SparkSession, keys: DataFrame, work: str, radius:
         labels = labels.drop("_changed")
     labels = labels.drop("_changed")
     sizes = labels.groupBy("obs_day", "label").agg(F.count(F.lit(1)).alias("comp_size"))
-    return (labels.join(sizes, ["obs_day", "label"])
+    return (many_to_one_join(labels, sizes, ["obs_day", "label"], "inner")
             .select(F.col("node.lat").alias("lat"), F.col("node.lng").alias("lng"), "obs_day",
                     F.col("label.lat").alias("comp_lat"), F.col("label.lng").alias("comp_lng"), "comp_size"))

@@ -261,3 +261,12 @@ def test_provider_is_called_once_per_distinct_key(spark):
     assert answers.count() == 2
     got = {(r.lat, r.rainfall, r.temp_f) for r in latest_weather(answers).collect()}
     assert got == {(1.0, 0.1, 71.0), (3.0, 0.1, 73.0)}
+
+
+def test_many_to_one_join_with_hot_keys_equals_plain_join(spark):
+    from spotcast.operators.joins import many_to_one_join
+    many = spark.createDataFrame([(k, i) for i, k in enumerate([1] * 40 + [2] * 3 + [3])], "k int, i int")
+    one = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    for how in ("left", "inner"):
+        got = many_to_one_join(many, one, ["k"], how, rows_per_split=5).select("k", "i", "v").collect()
+        assert sorted(got, key=str) == sorted(many.join(one, ["k"], how).select("k", "i", "v").collect(), key=str)
