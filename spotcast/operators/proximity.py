@@ -97,7 +97,7 @@ def proximity_clusters(spark: SparkSession, keys: DataFrame, work: str, radius:
     checkpoint would keep the growing plan around for statistics).
     """
     def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{work}/{name}")
+        df.write.mode("errorifexists").parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
     nodes = keys.select("obs_day", F.struct("lat", "lng").alias("node")).distinct()

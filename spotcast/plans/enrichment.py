@@ -214,10 +214,10 @@ def enrich(spark: SparkSession, sightings: DataFrame, cache: DataFrame, response
     key_counts = keys.withColumnRenamed("lat", "k_lat").withColumnRenamed("lng", "k_lng")
     rows = weather.with_key(sightings.select(*BASE_COLUMNS))
     joined = salted_left_join(rows, resolved, ["k_lat", "k_lng", "obs_day"], key_counts)
-    joined.select(*SIGHTING_COLUMNS).write.mode("overwrite").parquet(f"{output}/sightings")
+    joined.select(*SIGHTING_COLUMNS).write.mode("errorifexists").parquet(f"{output}/sightings")
     updated = weather.update_cache(cache, fetched.select(*KEY_COLUMNS, *MEASURES))
-    updated.write.mode("overwrite").parquet(f"{output}/cache")
-    weather.cache_stats(cache, keys, matches).write.mode("overwrite").parquet(f"{output}/stats")
+    updated.write.mode("errorifexists").parquet(f"{output}/cache")
+    weather.cache_stats(cache, keys, matches).write.mode("errorifexists").parquet(f"{output}/stats")
     return EnrichmentRun(f"{output}/sightings", f"{output}/cache", f"{output}/stats", f"{output}/fetched")
 
 

@@ -233,7 +233,7 @@ def convert_scanner_feed(spark: SparkSession, base_dir: str, output: str | None
     lines = accepted.select(F.concat_ws(",", "encounter_id", "spawnpoint_id", "species_id", "lat", "lng",
                                         F.date_format("ts", "yyyy-MM-dd HH:mm:ss")).alias("line"))
     write_lines(lines, f"{output}/lines")
-    scanner.rejected_feed(classified).write.mode("overwrite").parquet(f"{output}/quarantine")
+    scanner.rejected_feed(classified).write.mode("errorifexists").parquet(f"{output}/quarantine")
     return accepted
 
 

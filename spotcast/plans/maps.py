@@ -140,8 +140,8 @@ def temperature_raster(spark: SparkSession, base_dir: str, output: str | None =
     sightings = _sightings(spark, base_dir)
     cells = saved(spark, grid.group_cell_means(sightings, FIRE_GROUP), f"{output}/cells")
     pixels = saved(spark, grid.raster(spark, cells), f"{output}/raster")
-    grid.out_of_grid(cells).write.mode("overwrite").parquet(f"{output}/out_of_grid")
-    grid.overall_temperature(sightings, FIRE_GROUP).write.mode("overwrite").parquet(f"{output}/overall")
+    grid.out_of_grid(cells).write.mode("errorifexists").parquet(f"{output}/out_of_grid")
+    grid.overall_temperature(sightings, FIRE_GROUP).write.mode("errorifexists").parquet(f"{output}/overall")
     return pixels
 
 

@@ -2,7 +2,10 @@
 
 Text layouts are rendered with column expressions and written with the plain
 text writer (the CSV writer would quote and trim values).  Every writer takes
-its target path as an argument; targets are replaced or appended as stated.
+its target path as an argument and, unless told to append, refuses a target
+that already exists: jobs never delete data they did not write in the same run,
+so each run writes to a new folder (by default a fresh one under the shared
+checkpoint folder).
 """
 
 from __future__ import annotations
@@ -39,7 +42,7 @@ def point_lines(sightings: DataFrame) -> DataFrame:
     return points.select("lat", "lng", line.alias("line"))
 
 
-def write_lines(lines: DataFrame, path: str, mode: str = "overwrite", column: str = "line") -> None:
+def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists", column: str = "line") -> None:
     lines.select(column).write.mode(mode).text(path)
 
 
@@ -47,7 +50,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
