@@ -11,22 +11,29 @@ WATER_IN = ("(7, 8, 9, 54, 55, 60, 61, 62, 72, 73, 79, 80, 86, 87, 90, 91, 98, 9
             "116, 117, 118, 119, 120, 121, 129, 130, 131, 134)")
 
 
-# DuckDB orders NaN above every number and treats NaN = NaN as true; NaN tests
-# below use those comparisons, which hold wherever the filter is evaluated.
+# DuckDB orders NaN above every number and treats NaN = NaN as true.  Over a view
+# of Parquet files it also folds NaN tests from column statistics, which do not
+# record NaN; a text round trip of the value (exact for doubles) hides the
+# statistics, so the tests below read every value as it is.
 NAN = "CAST('NaN' AS DOUBLE)"
 INF = "CAST('Infinity' AS DOUBLE)"
 
 
+def _value(c: str) -> str:
+    return f"CAST(CAST({c} AS VARCHAR) AS DOUBLE)"
+
+
 def is_nan(c: str) -> str:
-    return f"({c} = {NAN})"
+    return f"({_value(c)} = {NAN})"
 
 
 def finite(c: str) -> str:
-    return f"coalesce({c} > -{INF} AND {c} < {INF}, false)"
+    v = _value(c)
+    return f"coalesce({v} > -{INF} AND {v} < {INF}, false)"
 
 
 def has_temp(c: str = "temp_f") -> str:
-    return f"coalesce({c} < {NAN}, false)"
+    return f"coalesce({_value(c)} < {NAN}, false)"
 
 
 def cell_x(lat: str = "lat") -> str:
