@@ -78,6 +78,7 @@ def test_scanner_conversion_in_utc(spark):
 
 
 def test_weather_extraction_cases(spark):
+    # Service bodies below are made up for the test, including the broken ones.
     def body(p=None, m=None):
         fields = []
         if p is not None:
