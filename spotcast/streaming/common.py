@@ -19,13 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from spotcast.sources.tables import read_table
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory()
+
+
 def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` as they land in ``base_dir``."""
+    """Stream table ``name`` of ``base_dir``: every Parquet file landing in the folder
+    ``name.parquet``, or the single file of that name."""
     schema = read_table(spark, base_dir, name).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(base_dir))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
 def run_available(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:

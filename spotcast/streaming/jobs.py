@@ -156,38 +156,55 @@ def stream_scanner_ingest(spark: SparkSession, base_dir: str, output: str | None
 
 # --- weather cache kept current --------------------------------------------------------------
 
-def stream_weather_cache_upsert(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+COMPACT_EVERY = 20
+_CACHE_COLUMNS = [*KEY_COLUMNS, *MEASURES, "fetched_at", "response_id"]
+
+
+def _latest_per_key(rows: DataFrame) -> DataFrame:
+    """Latest fetch per key (then highest response id); rows from the merged cache carry
+    no fetch time and lose to any fetched row.  The choice is commutative, so deltas
+    can be combined in any order."""
+    return (rows.groupBy(*KEY_COLUMNS)
+            .agg(F.max(F.struct("fetched_at", "response_id", *MEASURES)).alias("_w"))
+            .select(*KEY_COLUMNS, "_w.rainfall", "_w.temp_f", "_w.fetched_at", "_w.response_id"))
+
+
+def current_cache(spark: SparkSession, output: str) -> DataFrame:
+    """The cache as of the last committed batch: the newest base merged with later deltas."""
+    bases = read_parts(spark, f"{output}/base")
+    newest = bases.agg(F.max("batch")).first()[0]
+    base = bases.filter(F.col("batch") == newest).select(*_CACHE_COLUMNS)
+    deltas = parts_before(spark, f"{output}/delta", 2 ** 62)
+    if deltas is not None:
+        base = base.unionByName(deltas.filter(F.col("batch") > newest).select(*_CACHE_COLUMNS))
+    return _latest_per_key(base)
+
+
+def stream_weather_cache_upsert(spark: SparkSession, base_dir: str, output: str | None = None,
+                                compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Keep the merged weather cache upserted as service responses stream in.
 
-    The cache is versioned by batch: version b is version b-1 with the batch's
-    responses merged in, each key keeping the latest fetch (then highest
-    response id), so an older fetch arriving late never replaces a newer one.
+    Each batch writes only its delta: the latest response per key in the batch.
+    The current cache is the merged cache with every delta applied, each key
+    keeping the latest fetch (then highest response id), so an older fetch that
+    arrives late never replaces a newer one.  Every ``compact_every`` batches the
+    deltas are folded into a new base, so readers never combine many deltas.
     """
     output = output or work_dir(spark, "stream_weather_cache_upsert")
-    versions = f"{output}/cache"
-    initial = batch_part(versions, -1)
-    if read_parts(spark, versions) is None:
+    if read_parts(spark, f"{output}/base") is None:
         (_merged_cache(spark, base_dir)
          .select(*KEY_COLUMNS, *MEASURES, F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
                  F.lit(None).cast("bigint").alias("response_id"))
-         .write.mode("overwrite").parquet(initial))
-
-    def latest_version(before: int) -> DataFrame:
-        parts = read_parts(spark, versions)
-        newest = parts.filter(F.col("batch") < before).agg(F.max("batch")).first()[0]
-        return parts.filter(F.col("batch") == newest).drop("batch")
+         .write.mode("overwrite").parquet(batch_part(f"{output}/base", -1)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fetched = response_source.extract_weather(batch).select(*KEY_COLUMNS, *MEASURES, "fetched_at",
-                                                                 "response_id")
-        merged = (latest_version(batch_id).unionByName(fetched)
-                  .groupBy(*KEY_COLUMNS)
-                  .agg(F.max(F.struct("fetched_at", "response_id", *MEASURES)).alias("_w"))
-                  .select(*KEY_COLUMNS, "_w.rainfall", "_w.temp_f", "_w.fetched_at", "_w.response_id"))
-        merged.write.mode("overwrite").parquet(batch_part(versions, batch_id))
+        fetched = response_source.extract_weather(batch).select(*_CACHE_COLUMNS)
+        _latest_per_key(fetched).write.mode("overwrite").parquet(batch_part(f"{output}/delta", batch_id))
+        if (batch_id + 1) % compact_every == 0:
+            current_cache(spark, output).write.mode("overwrite").parquet(batch_part(f"{output}/base", batch_id))
 
     run_available(table_stream(spark, base_dir, WEATHER_RESPONSES), handle, f"{output}/_checkpoint")
-    return latest_version(2 ** 62).select(*KEY_COLUMNS, *MEASURES)
+    return current_cache(spark, output).select(*KEY_COLUMNS, *MEASURES)
 
 
 # --- spawn-point sessions over a stream ------------------------------------------------------

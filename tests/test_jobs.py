@@ -287,3 +287,74 @@ def test_forecast_covers_the_last_day(spark, small_dir):
     assert {(r.x, r.y, r.species_id) for r in rows} == expected
     assert all(r.predicted_n >= 0 and math.isfinite(r.holdout_rmse) for r in rows)
     assert all(str(r.forecast_day) > str(last_day) for r in rows)
+
+
+def test_streamed_cache_upsert_over_many_batches_keeps_latest_fetch(spark, small_dir):
+    from spotcast.sources.responses import latest_weather
+    responses = read_table(spark, small_dir, "weather_responses")
+    landing = work_dir(spark, "test_landing")
+    rows = responses.orderBy("response_id").collect()
+    third = len(rows) // 3
+    # The newest fetch of every key lands first and older fetches arrive in later files.
+    ordered = sorted(rows, key=lambda r: r.fetched_at, reverse=True)
+    for part in (ordered[:third], ordered[third:2 * third], ordered[2 * third:]):
+        spark.createDataFrame(part, responses.schema).coalesce(1).write.mode("append").parquet(
+            f"{landing}/weather_responses.parquet")
+    for name in ("weather_cache", "enriched_log", "sightings"):
+        read_table(spark, small_dir, name).write.parquet(f"{landing}/{name}.parquet")
+    out = work_dir(spark, "test_stream_cache")
+    got = stream_jobs.stream_weather_cache_upsert(spark, landing, out, compact_every=2)
+    expected = weather.update_cache(enrichment.merge_weather_cache(spark, small_dir), latest_weather(responses))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert spark.read.parquet(f"{out}/base").select("batch").distinct().count() == 2
+
+
+def _landing_in_three_files(spark, small_dir, name):
+    """Copy the small tables to a landing folder; table ``name`` arrives as three files,
+    the newest rows first, so older rows land late."""
+    landing = work_dir(spark, "test_landing")
+    table = read_table(spark, small_dir, name)
+    order = "ts" if "ts" in table.columns else "despawn_time"
+    rows = table.orderBy(F.col(order).desc()).collect()
+    third = len(rows) // 3
+    for part in (rows[:third], rows[third:2 * third], rows[2 * third:]):
+        spark.createDataFrame(part, table.schema).coalesce(1).write.mode("append").parquet(
+            f"{landing}/{name}.parquet")
+    for other in ("weather_cache", "enriched_log", "weather_responses", "sightings", "scanner_feed", "species"):
+        if other != name:
+            read_table(spark, small_dir, other).write.parquet(f"{landing}/{other}.parquet")
+    return landing
+
+
+def _same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_sighting_streams_over_late_files_equal_batch_results(spark, small_dir):
+    landing = _landing_in_three_files(spark, small_dir, "sightings")
+    sightings = read_table(spark, small_dir, SIGHTINGS)
+    assert _same(stream_jobs.stream_spawnpoint_sessions(spark, landing), species_reports.spawnpoint_sessions(spark, small_dir))
+    hourly = stream_jobs.stream_cell_counts_hourly(spark, landing)
+    expected = (grid.with_cell(sightings).groupBy(F.window("ts", "1 hour").start.alias("window_start"), "x", "y")
+                .agg(F.count(F.lit(1)).alias("n")))
+    assert _same(hourly, expected)
+    assert _same(stream_jobs.stream_enrich_sightings(spark, landing), enrichment.enrich_sightings_weather(spark, small_dir))
+
+
+def test_scanner_stream_over_late_files_drops_repeated_scans(spark, small_dir):
+    from spotcast.plans import ingest
+    landing = _landing_in_three_files(spark, small_dir, "scanner_feed")
+    got = stream_jobs.stream_scanner_ingest(spark, landing)
+    assert _same(got, ingest.convert_scanner_feed(spark, small_dir).distinct())
+
+
+def test_text_file_seen_again_is_not_parsed_twice(spark, small_dir):
+    lines = read_table(spark, small_dir, "sighting_lines")
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    landing = work_dir(spark, "test_landing")
+    first = lines.filter(F.col("file_name") == names[0])
+    for part in (first, lines.filter(F.col("file_name") != names[0]), first):
+        part.coalesce(1).write.mode("append").parquet(f"{landing}/sighting_lines.parquet")
+    got = stream_jobs.stream_parse_sighting_files(spark, landing)
+    expected = sighting_text.accepted_lines(sighting_text.classify_lines(lines))
+    assert _same(got, expected)
