@@ -134,24 +134,25 @@ def stream_parse_sighting_files(spark: SparkSession, base_dir: str, output: str
 def stream_scanner_ingest(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Ingest the scanner feed as a stream: convert, quarantine, and drop repeated scans.
 
-    The accepted table itself is the memory of scans already seen: each batch
-    appends only rows absent from the parts of earlier batches.
+    Repeated scans are dropped by streaming deduplication, whose state store
+    (partitioned by the six sighting values and checkpointed) remembers every
+    accepted sighting, so a repeat is caught however late it arrives and a batch
+    costs only its own rows.  Accepted rows and the quarantine go to Parquet file
+    sinks, which commit each batch exactly once.  Large deployments should run the
+    RocksDB state store provider.
     """
     output = output or work_dir(spark, "stream_scanner_ingest")
-    accepted_root, quarantine_root = f"{output}/accepted", f"{output}/quarantine"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = scanner.classify_feed(batch).checkpoint(eager=True)
-        fresh = scanner.accepted_feed(classified).dropDuplicates(scanner.SIGHTING_TEXT_COLUMNS)
-        earlier = parts_before(spark, accepted_root, batch_id)
-        if earlier is not None:
-            fresh = fresh.join(earlier.select(*scanner.SIGHTING_TEXT_COLUMNS), scanner.SIGHTING_TEXT_COLUMNS,
-                               "left_anti")
-        fresh.write.mode("overwrite").parquet(batch_part(accepted_root, batch_id))
-        scanner.rejected_feed(classified).write.mode("overwrite").parquet(batch_part(quarantine_root, batch_id))
-
-    run_available(table_stream(spark, base_dir, SCANNER_FEED), handle, f"{output}/_checkpoint")
-    return read_parts(spark, accepted_root).select(*scanner.SIGHTING_TEXT_COLUMNS)
+    classified = scanner.classify_feed(table_stream(spark, base_dir, SCANNER_FEED))
+    accepted = scanner.accepted_feed(classified).dropDuplicates(scanner.SIGHTING_TEXT_COLUMNS)
+    sinks = [(accepted, "accepted"), (scanner.rejected_feed(classified), "quarantine")]
+    for stream, name in sinks:
+        (stream.writeStream.format("parquet").outputMode("append")
+         .option("path", f"{output}/{name}")
+         .option("checkpointLocation", f"{output}/_checkpoint_{name}")
+         .trigger(availableNow=True)
+         .start()
+         .awaitTermination())
+    return spark.read.parquet(f"{output}/accepted").select(*scanner.SIGHTING_TEXT_COLUMNS)
 
 
 # --- weather cache kept current --------------------------------------------------------------

@@ -358,3 +358,9 @@ def test_text_file_seen_again_is_not_parsed_twice(spark, small_dir):
     got = stream_jobs.stream_parse_sighting_files(spark, landing)
     expected = sighting_text.accepted_lines(sighting_text.classify_lines(lines))
     assert _same(got, expected)
+
+
+def test_scanner_stream_restart_adds_nothing(spark, small_dir):
+    out = work_dir(spark, "test_scanner_restart")
+    first = stream_jobs.stream_scanner_ingest(spark, small_dir, out).count()
+    assert stream_jobs.stream_scanner_ingest(spark, small_dir, out).count() == first > 0
