@@ -201,8 +201,11 @@ def enrich(spark: SparkSession, sightings: DataFrame, cache: DataFrame, response
     Each key takes its nearest cached weather (even with null measures); each
     remaining key is looked up once among the stored responses.  Measures of
     every row are replaced, by nulls when nothing serves the key.  Hot keys are
-    spread over several tasks when rows are joined to their weather.
+    spread over several tasks when rows are joined to their weather.  The input
+    cache is snapshotted once, since matching, the upsert and the counters all
+    read it.
     """
+    cache = saved(spark, cache, f"{output}/cache_before")
     keys = saved(spark, weather.space_time_keys(sightings), f"{output}/keys")
     matches = saved(spark, weather.nearest_weather(keys, cache), f"{output}/matches")
     misses = weather.cache_misses(keys, matches)
