@@ -219,3 +219,28 @@ def stratified_species_sample(spark: SparkSession, base_dir: str, fraction: floa
     """
     rows = _sightings(spark, base_dir).select(*SIGHTING_COLUMNS)
     return stratified_sample(rows, "species_id", fraction, seed)
+
+
+def rarity_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the rarity list compares with rarity observed in the sightings.
+
+    One row per rarity entry: its list position, name and resolved id, the listed
+    count, the observed count and position (from ``species_frequency``) and the
+    shift between the two positions.  Entries whose name resolves to no species
+    (id -1) have no observation.
+    """
+    listed = species_ops.read_rarity(read_table(spark, base_dir, RARITY), read_table(spark, base_dir, SPECIES))
+    seen = (species_ops.species_frequency(_sightings(spark, base_dir), read_table(spark, base_dir, SPECIES))
+            .filter(F.col("species_id") != -1)
+            .select("species_id", F.col("n").alias("seen_n"), F.col("pos").alias("seen_pos")))
+    return (listed.join(seen, "species_id", "left")
+            .select("rarity_pos", "name", "species_id", F.col("n").alias("listed_n"), "seen_n", "seen_pos",
+                    (F.col("seen_pos") - F.col("rarity_pos")).cast("int").alias("pos_shift")))
+
+
+RARITY_DRIFT_SQL = f"""
+WITH r AS ({READ_RARITY_SQL}), f AS ({SPECIES_FREQUENCY_SQL})
+SELECT r.rarity_pos, r.name, r.species_id, r.n AS listed_n, f.n AS seen_n, f.pos AS seen_pos,
+       CAST(f.pos - r.rarity_pos AS INTEGER) AS pos_shift
+FROM r LEFT JOIN f ON f.species_id = r.species_id AND r.species_id <> -1
+"""
