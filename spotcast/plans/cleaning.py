@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from spotcast.operators import cleaning
+from spotcast.operators.joins import checked_broadcast
 from spotcast.operators.species import listed_species_ids
 from spotcast.plans.sql_terms import is_nan, out_of_range
 from spotcast.session import work_dir
@@ -116,13 +117,14 @@ UNION ALL SELECT 'zero_temperature', zero_temperature FROM c
 
 def uncommon_sightings(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Merge sightings with the parsed sighting text files, drop every species on the
-    rarity list and remove duplicate rows; the result replaces ``output``."""
+    rarity list and remove duplicate rows; the result is written to ``output``, a new
+    folder (by default a fresh work folder)."""
     output = output or work_dir(spark, "uncommon_sightings")
     parsed = sighting_text.accepted_lines(
         sighting_text.classify_lines(read_table(spark, base_dir, SIGHTING_LINES)))
     merged = _sightings(spark, base_dir).select(*SIGHTING_COLUMNS).unionByName(parsed.select(*SIGHTING_COLUMNS))
-    listed = F.broadcast(listed_species_ids(read_table(spark, base_dir, RARITY),
-                                            read_table(spark, base_dir, SPECIES)))
+    listed = checked_broadcast(listed_species_ids(read_table(spark, base_dir, RARITY),
+                                                  read_table(spark, base_dir, SPECIES)))
     kept = merged.join(listed, "species_id", "left_anti").select(*SIGHTING_COLUMNS)
     return saved(spark, cleaning.distinct_sightings(kept), output)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from spotcast.functions.geo import temperature_band
 from spotcast.functions.species import FIRE_GROUP, WATER_GROUP
 from spotcast.operators import grid
+from spotcast.operators.joins import checked_broadcast
 from spotcast.operators.species import rarest_ids
 from spotcast.plans.sql_terms import (FIRE_IN, WATER_IN, band, cell_x, cell_y, finite, has_temp,
                                       in_grid)
@@ -232,7 +233,7 @@ SELECT band, species_group, n, n / sum(n) OVER (PARTITION BY band) AS share FROM
 
 def rare_species_points(spark: SparkSession, base_dir: str, n: int = RAREST_COUNT) -> DataFrame:
     """Grid positions of every sighting of the ``n`` rarest listed species."""
-    ids = F.broadcast(rarest_ids(read_table(spark, base_dir, RARITY), read_table(spark, base_dir, SPECIES), n))
+    ids = checked_broadcast(rarest_ids(read_table(spark, base_dir, RARITY), read_table(spark, base_dir, SPECIES), n))
     rows = _sightings(spark, base_dir).select("species_id", "lat", "lng").join(ids, "species_id", "left_semi")
     return grid.with_cell(rows).select("x", "y", "species_id")
 
