@@ -224,7 +224,7 @@ FROM scanner_feed
 def convert_scanner_feed(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Convert the scanner export into the six-column sighting layout.
 
-    Accepted rows are written as six-column text (replacing ``output``/lines)
+    Accepted rows are written as six-column text to ``output``/lines (a new folder)
     and rejected rows to ``output``/quarantine; the converted rows are returned.
     """
     output = output or work_dir(spark, "convert_scanner_feed")
