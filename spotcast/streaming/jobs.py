@@ -22,6 +22,8 @@ from spotcast.streaming.common import batch_part, parts_before, read_parts, run_
 
 MEASURES = ["rainfall", "temp_f"]
 CELL_WINDOW_COLUMNS = ["window_start", "x", "y"]
+# Batches between compactions of a stream's per-batch parts into a new base.
+COMPACT_EVERY = 20
 
 
 # --- windowed cell counts --------------------------------------------------------------
@@ -33,24 +35,40 @@ def _cell_window_counts(batch: DataFrame, duration: str, slide: str | None) -> D
             .select(F.col("w.start").alias("window_start"), "x", "y", "n"))
 
 
+def _current_counts(spark: SparkSession, output: str) -> DataFrame | None:
+    """Counts so far: the newest compacted base plus the batch parts written after it."""
+    bases, parts = read_parts(spark, f"{output}/base"), read_parts(spark, f"{output}/counts")
+    newest = -1 if bases is None else bases.agg(F.max("batch")).first()[0]
+    frames = []
+    if bases is not None:
+        frames.append(bases.filter(F.col("batch") == newest).select(*CELL_WINDOW_COLUMNS, "n"))
+    if parts is not None:
+        frames.append(parts.filter(F.col("batch") > newest).select(*CELL_WINDOW_COLUMNS, "n"))
+    if not frames:
+        return None
+    union = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+    return union.groupBy(*CELL_WINDOW_COLUMNS).agg(F.sum("n").cast("bigint").alias("n"))
+
+
 def windowed_cell_counts(spark: SparkSession, base_dir: str, output: str, duration: str,
-                         slide: str | None = None) -> DataFrame:
+                         slide: str | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Per-window, per-cell sighting counts over event time, late rows included.
 
     Each batch writes its partial counts; the result adds the parts, so a row
-    counts in its own window however late it arrives.
+    counts in its own window however late it arrives.  Every ``compact_every``
+    batches the parts are added into a new base, so reads stay short.
     """
-    counts_root = f"{output}/counts"
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         _cell_window_counts(batch, duration, slide).write.mode("overwrite").parquet(
-            batch_part(counts_root, batch_id))
+            batch_part(f"{output}/counts", batch_id))
+        if (batch_id + 1) % compact_every == 0:
+            _current_counts(spark, output).write.mode("overwrite").parquet(batch_part(f"{output}/base", batch_id))
 
     run_available(table_stream(spark, base_dir, SIGHTINGS), handle, f"{output}/_checkpoint")
-    parts = read_parts(spark, counts_root)
-    if parts is None:
+    counts = _current_counts(spark, output)
+    if counts is None:
         return spark.createDataFrame([], "window_start timestamp_ntz, x int, y int, n bigint")
-    return parts.groupBy(*CELL_WINDOW_COLUMNS).agg(F.sum("n").cast("bigint").alias("n"))
+    return counts
 
 
 def stream_cell_counts_hourly(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
@@ -157,7 +175,6 @@ def stream_scanner_ingest(spark: SparkSession, base_dir: str, output: str | None
 
 # --- weather cache kept current --------------------------------------------------------------
 
-COMPACT_EVERY = 20
 _CACHE_COLUMNS = [*KEY_COLUMNS, *MEASURES, "fetched_at", "response_id"]
 
 

@@ -338,6 +338,10 @@ def test_sighting_streams_over_late_files_equal_batch_results(spark, small_dir):
     expected = (grid.with_cell(sightings).groupBy(F.window("ts", "1 hour").start.alias("window_start"), "x", "y")
                 .agg(F.count(F.lit(1)).alias("n")))
     assert _same(hourly, expected)
+    out = work_dir(spark, "test_compacted_counts")
+    compacted = stream_jobs.windowed_cell_counts(spark, landing, out, "1 hour", compact_every=2)
+    assert _same(compacted, expected)
+    assert spark.read.parquet(f"{out}/base").select("batch").distinct().count() == 1
     assert _same(stream_jobs.stream_enrich_sightings(spark, landing), enrichment.enrich_sightings_weather(spark, small_dir))
 
 
