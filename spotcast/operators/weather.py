@@ -37,8 +37,8 @@ def space_time_keys(sightings: DataFrame) -> DataFrame:
     Rows with a NaN coordinate form no key.
     """
     rows = sightings.select("lat", "lng", "ts").filter(~F.isnan("lat") & ~F.isnan("lng"))
-    return (sightings_to_weather(rows.withColumn("rainfall", F.lit(None).cast("double"))
-                                 .withColumn("temp_f", F.lit(None).cast("double")))
+    return (rows.select(snap_exact(F.col("lat")).alias("lat"), snap_exact(F.col("lng")).alias("lng"),
+                        F.to_date("ts").alias("obs_day"))
             .groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("n_sightings")))
 
 

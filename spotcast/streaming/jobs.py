@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from spotcast.operators import activity, grid, weather
 from spotcast.operators.joins import salted_left_join
-from spotcast.plans.enrichment import _merged_cache
+from spotcast.plans.enrichment import merge_weather_cache
 from spotcast.session import work_dir
 from spotcast.sources import responses as response_source
 from spotcast.sources import scanner, sighting_text
@@ -118,7 +118,7 @@ def stream_enrich(spark: SparkSession, sightings_stream: DataFrame, cache: DataF
 def stream_enrich_sightings(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Enrich sightings continuously as they arrive; restartable without loss or duplicates."""
     output = output or work_dir(spark, "stream_enrich_sightings")
-    return stream_enrich(spark, table_stream(spark, base_dir, SIGHTINGS), _merged_cache(spark, base_dir),
+    return stream_enrich(spark, table_stream(spark, base_dir, SIGHTINGS), merge_weather_cache(spark, base_dir),
                          read_table(spark, base_dir, WEATHER_RESPONSES), output)
 
 
@@ -210,7 +210,7 @@ def stream_weather_cache_upsert(spark: SparkSession, base_dir: str, output: str
     """
     output = output or work_dir(spark, "stream_weather_cache_upsert")
     if read_parts(spark, f"{output}/base") is None:
-        (_merged_cache(spark, base_dir)
+        (merge_weather_cache(spark, base_dir)
          .select(*KEY_COLUMNS, *MEASURES, F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
                  F.lit(None).cast("bigint").alias("response_id"))
          .write.mode("overwrite").parquet(batch_part(f"{output}/base", -1)))
