@@ -89,3 +89,21 @@ def read_sighting_text(spark: SparkSession, paths: list[str] | str) -> DataFrame
     lines = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     return (raw.select("file_name", F.posexplode(lines).alias("pos", "line"))
             .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+
+
+def read_sightings(spark: SparkSession, paths: list[str] | str, on_error: str = "quarantine") -> DataFrame:
+    """Read sighting text files into typed sightings with file name and line number.
+
+    ``on_error="quarantine"`` leaves malformed lines out (``classify_lines`` and
+    ``rejected_lines`` give them with reasons); ``on_error="fail"`` raises on the
+    first malformed line instead.
+    """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    classified = classify_lines(read_sighting_text(spark, paths))
+    if on_error == "fail":
+        bad = rejected_lines(classified).limit(1).collect()
+        if bad:
+            row = bad[0]
+            raise ValueError(f"{row.file_name}:{row.line_no}: {row.reason}")
+    return accepted_lines(classified)

@@ -101,3 +101,24 @@ def test_weather_extraction_cases(spark):
     assert [(r.rainfall, r.temp_f) for r in got] == [(c[1], c[2]) for c in cases]
     outcomes = responses.with_outcome(df).orderBy("response_id").collect()
     assert [r.outcome for r in outcomes] == [c[3] for c in cases]
+
+
+def test_text_files_round_trip_and_fail_mode(spark, small_dir):
+    import pytest
+    from spotcast.plans.cleaning import write_sightings_text
+    from spotcast.session import work_dir
+    from spotcast.sources.tables import read_table
+
+    folder = work_dir(spark, "test_text_files")
+    write_sightings_text(spark, small_dir, folder)
+    back = sighting_text.read_sightings(spark, f"{folder}/*.txt", on_error="fail").drop("file_name", "line_no")
+    original = read_table(spark, small_dir, "sightings").fillna(0.0, ["rainfall", "temp_f"])
+    assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+    numbered = sighting_text.read_sighting_text(spark, f"{folder}/*.txt")
+    assert numbered.groupBy("file_name").agg({"line_no": "max"}).count() >= 1
+    assert numbered.filter("line_no < 1").count() == 0
+
+    broken = work_dir(spark, "test_broken_file")
+    spark.createDataFrame([("e1,s1,4,1.0,2.0,2016-09-31 00:00:00",)], "value string").write.text(broken)
+    with pytest.raises(ValueError, match="bad_ts"):
+        sighting_text.read_sightings(spark, broken, on_error="fail")
