@@ -194,12 +194,14 @@ class EnrichmentRun:
     fetched: str
 
 
-def enrich(spark: SparkSession, sightings: DataFrame, cache: DataFrame, responses: DataFrame,
-           output: str) -> EnrichmentRun:
+def enrich(spark: SparkSession, sightings: DataFrame, cache: DataFrame, responses: DataFrame | None,
+           output: str, fetch_batch=None) -> EnrichmentRun:
     """Enrich ``sightings`` with the weather of their key and save the grown cache.
 
     Each key takes its nearest cached weather (even with null measures); each
-    remaining key is looked up once among the stored responses.  Measures of
+    remaining key is looked up once among the stored ``responses`` or, when
+    ``fetch_batch`` is given, asked of that provider once and saved first
+    (``operators.weather.call_provider``).  Measures of
     every row are replaced, by nulls when nothing serves the key.  Hot keys are
     spread over several tasks when rows are joined to their weather.  The input
     cache is snapshotted once, since matching, the upsert and the counters all
@@ -209,6 +211,8 @@ def enrich(spark: SparkSession, sightings: DataFrame, cache: DataFrame, response
     keys = saved(spark, weather.space_time_keys(sightings), f"{output}/keys")
     matches = saved(spark, weather.nearest_weather(keys, cache), f"{output}/matches")
     misses = weather.cache_misses(keys, matches)
+    if fetch_batch is not None:
+        responses = weather.call_provider(misses, fetch_batch, f"{output}/answers")
     fetched = saved(spark, weather.fetch_missing(misses, response_source.latest_weather(responses)),
                     f"{output}/fetched")
     resolved = (matches.select(*KEY_COLUMNS, *MEASURES)

@@ -67,3 +67,26 @@ def test_pending_rows_after_a_partial_run(spark):
     done = spark.createDataFrame([rows[0]], SIGHTING_SCHEMA)
     pending = sorted(r.encounter_id for r in enrichment.pending_rows(sightings, done).collect())
     assert pending == ["b", "c"]
+
+
+def test_enrichment_with_a_provider_function(spark):
+    import pandas as pd
+
+    body = _answer("0.2", "75")
+
+    def fake_service(keys: pd.DataFrame) -> pd.DataFrame:
+        # Made-up answers for the test: 0.2 inches and 75 °F everywhere.
+        out = keys.copy()
+        out["fetched_at"] = pd.Timestamp("2016-10-01")
+        out["response_id"] = range(len(out))
+        out["body"] = body
+        return out
+
+    sightings = [("m1", "s", 4, 50.0, 60.0, _ts("2016-09-08 01:00:00"), None, None),
+                 ("m2", "s", 4, 50.0, 60.0, _ts("2016-09-08 05:00:00"), None, None)]
+    run = enrichment.enrich(spark, spark.createDataFrame(sightings, SIGHTING_SCHEMA),
+                            spark.createDataFrame([], CACHE_SCHEMA), None, work_dir(spark, "test_provider_run"),
+                            fetch_batch=fake_service)
+    rows = {r.encounter_id: (r.rainfall, r.temp_f) for r in spark.read.parquet(run.sightings).collect()}
+    assert rows == {"m1": (0.2, 75.0), "m2": (0.2, 75.0)}
+    assert spark.read.parquet(run.fetched).count() == 1
