@@ -159,7 +159,9 @@ class PieceCoder(dict):
         return text.removeprefix(self._prefix).replace(SPACE, " ")
 
 
-_coder = lru_cache(maxsize=1)(PieceCoder)
+@lru_cache(maxsize=1)
+def _coder(model: bytes) -> PieceCoder:
+    return PieceCoder(model)
 
 
 def encode_documents(docs: DataFrame, model: str) -> DataFrame:

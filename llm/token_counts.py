@@ -104,7 +104,9 @@ class TokenCounter(dict):
         return sum(map(self.__getitem__, words))
 
 
-_counter = lru_cache(maxsize=1)(TokenCounter)
+@lru_cache(maxsize=1)
+def _counter(vocabulary: str) -> TokenCounter:
+    return TokenCounter(vocabulary)
 
 
 def token_counts(docs: DataFrame, vocabulary: str, max_tokens: int = MAX_TOKENS) -> DataFrame:
