@@ -149,3 +149,42 @@ def distinct_per_text(hashes: np.ndarray, limits: np.ndarray) -> tuple[np.ndarra
     keep[limits[:-1][np.diff(limits) > 0]] = True
     kept = np.concatenate([[0], np.cumsum(keep)])
     return hashes[keep], kept[limits]
+
+
+def gram_buckets(data: np.ndarray, sizes: tuple[int, ...], bits: int) -> np.ndarray:
+    """Buckets of the byte n-grams that begin at every byte, one row per size in ``sizes``.
+
+    A-Z count as a-z and all separators as one.  Only the first and last byte of an
+    n-gram may be a separator, so n-grams stay in a word and mark its borders; all
+    others, and those beyond the end, have bucket 0.
+    """
+    plain = np.where(_IS_WORD[data], LOWER[data], 32).astype(np.uint64)
+    border = plain == 32
+    out = np.zeros((len(sizes), len(data)), np.int32)
+    packed, inside = plain.copy(), np.ones(len(data), bool)
+    for n in range(2, max(sizes) + 1):
+        reach = len(data) - n + 1
+        if reach <= 0:
+            break
+        if n > 2:
+            inside[:reach] &= ~border[n - 2:n - 2 + reach]
+        packed[:reach] = (packed[:reach] << np.uint64(8)) | plain[n - 1:]
+        if n in sizes:
+            hashed = (packed[:reach] + np.uint64(n)) * _BASE
+            hashed ^= hashed >> np.uint64(32)
+            buckets = ((hashed * _BASE) >> np.uint64(64 - bits)).astype(np.int32)
+            out[sizes.index(n), :reach] = np.where(inside[:reach], np.maximum(buckets, 1), 0)
+    return out
+
+
+def text_grams(column: pa.Array, sizes: tuple[int, ...], bits: int) -> Iterator[tuple[int, np.ndarray]]:
+    """N-gram buckets of a string column in steps: the text's number and its buckets, 0 included.
+
+    Every text is framed by separators; a long text comes in several steps.
+    """
+    data, offsets = text_bytes(column)
+    for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
+        for start in range(a, b, STEP_BYTES):
+            end = min(b, start + STEP_BYTES)
+            edge = np.full(1, 32, np.uint8)
+            yield i, gram_buckets(np.concatenate([edge, data[start:end], edge]), sizes, bits)
