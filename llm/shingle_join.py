@@ -309,3 +309,9 @@ def near_duplicates(docs: DataFrame, width: int = WORDS_PER_SHINGLE, percent: in
 def shingle_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate components of the whole documents table."""
     return near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def representatives(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of every component the least ``doc_id`` stays, once."""
+    others = near_duplicates(docs).filter("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
