@@ -29,24 +29,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from sentencepiece import sentencepiece_model_pb2
 
+from llm.memory import Remembered
 from spotcast.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
-REMEMBERED_WORDS = 800_000
+# Words, and neighbouring pieces, in each half of a worker's memory.
+REMEMBERED_WORDS = 150_000
 SPACE = "▁"
 _NORMAL, _UNKNOWN, _USER_DEFINED, _BYTE, _UNIGRAM, _BPE = 1, 2, 4, 6, 1, 2
 # How far an unknown character scores below the lowest piece in unigram models.
 _UNKNOWN_PENALTY = 10.0
 
 
-class PieceCoder(dict):
+class PieceCoder:
     """Encodes texts to piece identifiers and back, for a serialised SentencePiece model.
 
     Supports unigram and byte-pair models with identity normalisation.
     """
 
     def __init__(self, model: bytes) -> None:
-        super().__init__()
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         rules = proto.normalizer_spec
         kind = proto.trainer_spec.model_type
@@ -64,8 +65,9 @@ class PieceCoder(dict):
         self._unknown = next(i for i, p in enumerate(proto.pieces) if p.type == _UNKNOWN)
         self._floor = min(self._scores[i] for i in self._ids.values()) - _UNKNOWN_PENALTY
         self._inside = {p[i:i + 2] for p in self._ids for i in range(len(p) - 1)}
-        self._words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self._neighbours: dict[tuple[int, int], bool] = {}
+        self._split = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
+        self._words = Remembered(self._word, REMEMBERED_WORDS)
+        self._neighbours = Remembered(self._may_follow, REMEMBERED_WORDS)
         self._automaton = ahocorasick.Automaton()
         for piece, i in self._ids.items():
             self._automaton.add_word(piece, (i, len(piece)))
@@ -83,25 +85,18 @@ class PieceCoder(dict):
             at = scores.index(max(known))
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def _may_follow(self, left: int, right: int) -> bool:
-        """Whether merging keeps ``right`` behind ``left`` (-1: behind nothing)."""
-        pair = (left, right)
-        if (known := self._neighbours.get(pair)) is None:
-            parts = [self.pieces[i] for i in pair if i >= 0]
-            if len(self._neighbours) >= 4 * REMEMBERED_WORDS:
-                self._neighbours.clear()
-            self._neighbours[pair] = known = self._merged("".join(parts)) == parts
-        return known
+    def _may_follow(self, pair: int) -> bool:
+        """Whether merging keeps a piece behind another (-1: behind nothing), for both in one number."""
+        left, right = divmod(pair, len(self.pieces))
+        parts = [self.pieces[i] for i in (left, right) if i >= 0]
+        return self._merged("".join(parts)) == parts
 
     def _best_merged(self, word: str, last: list[int], start: list[int]) -> None:
-        neighbours = self._neighbours
+        neighbours, count = self._neighbours, len(self.pieces)
         for end, (piece, length) in self._automaton.iter(word):
             end += 1
-            if last[end] < 0:
-                before = last[end - length]
-                legal = neighbours.get((before, piece))
-                if legal or legal is None and self._may_follow(before, piece):
-                    last[end], start[end] = piece, end - length
+            if last[end] < 0 and neighbours[last[end - length] * count + piece]:
+                last[end], start[end] = piece, end - length
 
     def _best_scored(self, word: str, last: list[int], start: list[int]) -> None:
         best = [0.0] + [-np.inf] * len(word)
@@ -132,22 +127,17 @@ class PieceCoder(dict):
             size = start[size]
         return out[::-1]
 
-    def __missing__(self, word: str) -> bytes:
+    def _word(self, word: str) -> bytes:
         if len(word) > 1 and word[-2:] not in self._inside:  # no piece holds both characters
-            out = self[word[:-1]] + self[word[-1]]
-        else:
-            out = np.array(self._segment(word), np.int32).tobytes()
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = out
-        return out
+            return self._words[word[:-1]] + self._words[word[-1]]
+        return np.array(self._segment(word), np.int32).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Piece identifiers of a text; an empty text has none."""
         if not text:
             return np.zeros(0, np.int32)
         text = self._prefix + text.replace(" ", SPACE)
-        return np.frombuffer(b"".join(map(self.__getitem__, self._words.findall(text))), np.int32)
+        return np.frombuffer(b"".join(map(self._words.__getitem__, self._split(text))), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece identifiers; the space put before every text is taken off."""

@@ -27,7 +27,7 @@ WEIGHTS = (3.0, 1.0, 2.0)
 MIX_SHARE = 1.5
 MAX_REPEATS = 2
 SLOTS = 1 << 16
-DOCUMENTS_PER_CHUNK = 50_000
+DOCUMENTS_PER_CHUNK = 10_000
 WORD = r"[^\x20\x09-\x0D]+"
 _GOLDEN = (5 ** 0.5 - 1) / 2
 

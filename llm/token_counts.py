@@ -20,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
+from llm.memory import Remembered
 from spotcast.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 MAX_TOKENS = 2048
-# Words that a worker remembers; it starts anew when they are full.
-REMEMBERED_WORDS = 1_000_000
+# Words in each half of a worker's memory.
+REMEMBERED_WORDS = 250_000
 # Characters that Python counts as white space but tokenizers don't.
 _NOT_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
 
@@ -56,7 +57,7 @@ def merge_count(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     return merges
 
 
-class TokenCounter(dict):
+class TokenCounter:
     """Token counts of texts for a byte-pair vocabulary in the JSON format of ``tokenizers``.
 
     Normalisation and the split into words follow the vocabulary file.  Special
@@ -64,7 +65,6 @@ class TokenCounter(dict):
     """
 
     def __init__(self, vocabulary: str) -> None:
-        super().__init__()
         rules, model = Tokenizer.from_str(vocabulary), json.loads(vocabulary)
         self._normalise = rules.normalizer.normalize_str if rules.normalizer else str
         self._split = rules.pre_tokenizer.pre_tokenize_str
@@ -74,34 +74,27 @@ class TokenCounter(dict):
         special = sorted((t["content"] for t in model["added_tokens"]), key=len, reverse=True)
         self._special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         words = [w for w, _ in self._split(self._normalise("a b"))]
-        self._words: dict[str, int] = {}
+        self._words = Remembered(self._word, REMEMBERED_WORDS)
+        self._counts = Remembered(self._count, REMEMBERED_WORDS)
         self._spaces_matter = words != [w for x in "ab" for w, _ in self._split(self._normalise(x))]
 
     def _word(self, word: str) -> int:
-        if (known := self._words.get(word)) is None:
-            symbols = list(word)
-            symbols[-1] += self._end
-            symbols = [s for s in symbols if s in self._known]
-            if len(self._words) >= REMEMBERED_WORDS:
-                self._words.clear()
-            self._words[word] = known = len(symbols) - merge_count(symbols, self._ranks)
-        return known
-
-    def __missing__(self, text: str) -> int:
+        symbols = list(word)
+        symbols[-1] += self._end
+        symbols = [s for s in symbols if s in self._known]
+        return len(symbols) - merge_count(symbols, self._ranks)
+
+    def _count(self, text: str) -> int:
         parts = self._special.split(text) if self._special else [text]
-        total = len(parts) // 2 + sum(self._word(w) for part in parts[::2] if part
-                                      for w, _ in self._split(self._normalise(part)))
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[text] = total
-        return total
+        return len(parts) // 2 + sum(self._words[w] for part in parts[::2] if part
+                                     for w, _ in self._split(self._normalise(part)))
 
     def count(self, text: str) -> int:
         """Tokens of a whole text."""
         if self._spaces_matter:
-            return self.__missing__(text)
+            return self._count(text)
         words = text.split() if not any(c in text for c in _NOT_SPACE) else re.split(r"[^\S\x1c-\x1f]+", text)
-        return sum(map(self.__getitem__, words))
+        return sum(map(self._counts.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
