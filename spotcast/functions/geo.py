@@ -17,6 +17,8 @@ GRID_Y_CELLS = 360 * GRID_SCALE
 
 # 2**27 + 1, Dekker's splitting constant for doubles.
 _SPLITTER = 134217729.0
+# From 2**43 on, neighbouring doubles are more than a thousandth apart.
+_WHOLE_THOUSANDTHS = float(2 ** 43)
 
 
 def is_finite(c: Column) -> Column:
@@ -50,26 +52,27 @@ def snap_exact(c: Column) -> Column:
     frac = p - k
     up = F.when((frac > 0.5) | ((frac == 0.5) & (err >= 0.0)), F.lit(1.0)).otherwise(F.lit(0.0))
     snapped = F.signum(c) * ((k + up) / 1000.0)
-    return F.when(is_finite(c), snapped).otherwise(c)
+    return F.when(is_finite(c) & (a < _WHOLE_THOUSANDTHS), snapped).otherwise(c)
 
 
 def snap_text(c: Column) -> Column:
     """Round decimal text to 3 decimals from its written digits, halves away from zero.
 
-    Null when the stripped text is not a decimal number.
+    Null when the stripped text is not a decimal number.  Numbers too large for 35
+    digits before the point are taken as they are; three decimals cannot alter them.
     """
     t = strip_padding(c)
-    return F.when(is_decimal_text(t), t.try_cast("decimal(38,3)").cast("double"))
+    return F.when(is_decimal_text(t), F.coalesce(t.try_cast("decimal(38,3)").cast("double"), t.try_cast("double")))
 
 
 def cell_x(lat: Column) -> Column:
-    """Grid row: floor(lat * 10 + 900), offset inside the floor."""
-    return F.floor(lat * float(GRID_SCALE) + float(GRID_X_CELLS // 2)).cast("int")
+    """Grid row: floor(lat * 10 + 900), offset inside the floor; null beyond the integers."""
+    return F.floor(lat * float(GRID_SCALE) + float(GRID_X_CELLS // 2)).try_cast("int")
 
 
 def cell_y(lng: Column) -> Column:
-    """Grid column: floor(lng * 10) + 1800, offset outside the floor."""
-    return (F.floor(lng * float(GRID_SCALE)) + F.lit(GRID_Y_CELLS // 2)).cast("int")
+    """Grid column: floor(lng * 10) + 1800, offset outside the floor; null beyond the integers."""
+    return F.try_add(F.floor(lng * float(GRID_SCALE)), F.lit(GRID_Y_CELLS // 2)).try_cast("int")
 
 
 def in_grid(x: Column, y: Column) -> Column:

@@ -11,16 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # Characters the readers treat as padding: U+0000 to U+0020.
-_EDGE_PADDING = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_PADDING = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 _NON_PADDING = r"[^\x00-\x20]"
 
 # A decimal number in the usual notation: optional sign, digits with an optional
 # point (or a point and digits), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-INTEGER_PATTERN = r"^[+-]?\d+$"
-NAN_PATTERN = r"^[+-]?NaN$"
-POS_INF_PATTERN = r"^\+?Infinity$"
-NEG_INF_PATTERN = r"^-Infinity$"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
+NAN_PATTERN = r"^[+-]?NaN\z"
+POS_INF_PATTERN = r"^\+?Infinity\z"
+NEG_INF_PATTERN = r"^-Infinity\z"
 
 
 def strip_padding(c: Column) -> Column:

@@ -49,11 +49,13 @@ def sessions_from_seconds(per_second: DataFrame, gap_minutes: int = SESSION_GAP_
     starts = per_second.withColumn(
         "_start", F.when(prev.isNull() | (F.col("ts") >= prev + gap), F.lit(1)).otherwise(F.lit(0)))
     numbered = starts.withColumn("_session", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return (numbered.groupBy("spawnpoint_id", "_session")
+    # One row per species and second; a second's rows are counted at its first species.
+    each = numbered.select("spawnpoint_id", "_session", "ts", "_n", F.posexplode_outer("_species").alias("_at", "_one"))
+    return (each.groupBy("spawnpoint_id", "_session")
             .agg(F.min("ts").alias("session_start"),
                  (F.max("ts") + gap).alias("session_end"),
-                 F.sum("_n").cast("bigint").alias("n"),
-                 F.size(F.array_distinct(F.flatten(F.collect_list("_species")))).cast("bigint").alias("n_species"))
+                 F.sum(F.when(F.coalesce("_at", F.lit(0)) == 0, F.col("_n")).otherwise(0)).cast("bigint").alias("n"),
+                 F.count_distinct("_one").alias("n_species"))
             .drop("_session"))
 
 

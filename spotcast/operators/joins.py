@@ -15,10 +15,10 @@ def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def salted_left_join(rows: DataFrame, lookup: DataFrame, on: list[str], key_counts: DataFrame,
+def salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], key_counts: DataFrame,
                      count_col: str = "n_sightings", rows_per_split: int = ROWS_PER_SPLIT,
-                     seed: int = 17) -> DataFrame:
-    """Left join ``rows`` to ``lookup`` (one row per key) with hot keys split.
+                     seed: int = 17, how: str = "left") -> DataFrame:
+    """Join ``rows`` to ``lookup`` (one row per key) with hot keys split.
 
     ``key_counts`` gives the number of ``rows`` per key.  A key with more than
     ``rows_per_split`` rows is hot: its rows get a random salt in
@@ -29,7 +29,7 @@ def salted_left_join(rows: DataFrame, lookup: DataFrame, on: list[str], key_coun
     hot = (key_counts.filter(F.col(count_col) > rows_per_split)
            .select(*on, F.ceil(F.col(count_col) / F.lit(rows_per_split)).cast("int").alias("_splits")))
     if hot.limit(1).count() == 0:
-        return rows.join(lookup, on, "left")
+        return rows.join(lookup, on, how)
     hot = checked_broadcast(hot)
     salted_rows = (rows.join(hot, on, "left")
                    .withColumn("_salt", F.when(F.col("_splits").isNull(), F.lit(0))
@@ -38,27 +38,14 @@ def salted_left_join(rows: DataFrame, lookup: DataFrame, on: list[str], key_coun
     salted_lookup = (lookup.join(hot, on, "left")
                      .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1)))
                      .drop("_splits"))
-    return salted_rows.join(salted_lookup, [*on, "_salt"], "left").drop("_salt")
+    return salted_rows.join(salted_lookup, [*on, "_salt"], how).drop("_salt")
 
 
 def many_to_one_join(many: DataFrame, one: DataFrame, on: list[str], how: str = "left",
                      rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """Join ``many`` (several rows per key) to ``one`` (at most one row per key).
 
-    Keys holding more than ``rows_per_split`` rows of ``many`` are served by a
-    broadcast of their few ``one`` rows, so their rows stay where they are; all
-    other keys take an ordinary shuffle join.  The hot keys number at most
-    rows / rows_per_split, and their lookup rows are counted before broadcasting.
+    Keys holding more than ``rows_per_split`` rows of ``many`` are split over several tasks.
     """
-    hot_keys = (many.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows"))
-                .filter(F.col("_rows") > rows_per_split).select(*on))
-    n_hot = hot_keys.count()
-    if n_hot == 0:
-        return many.join(one, on, how)
-    if n_hot > MAX_BROADCAST_ROWS:
-        return many.join(one, on, how)
-    hot_one = checked_broadcast(one.join(F.broadcast(hot_keys), on, "left_semi"))
-    marked = many.join(F.broadcast(hot_keys.withColumn("_hot", F.lit(True))), on, "left")
-    hot_part = marked.filter(F.col("_hot").isNotNull()).drop("_hot").join(hot_one, on, how)
-    cold_part = marked.filter(F.col("_hot").isNull()).drop("_hot").join(one, on, how)
-    return hot_part.unionByName(cold_part)
+    counts = many.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows"))
+    return salted_join(many, one, on, counts, "_rows", rows_per_split, how=how)

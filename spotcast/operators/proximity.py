@@ -11,6 +11,8 @@ Inputs are distinct snapped places, so a bucket holds a bounded number of them
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from spotcast.functions.geo import is_finite
@@ -42,8 +44,8 @@ def radius_pairs(left: DataFrame, right: DataFrame, radius: float = DEFAULT_RADI
     offsets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in _NEIGHBOURS])
     rhs = (right.filter(is_finite(F.col(ra)) & is_finite(F.col(ro)))
            .withColumn("_o", F.explode(offsets))
-           .withColumn("_bx", _bucket(F.col(ra), width) + F.col("_o.i"))
-           .withColumn("_by", _bucket(F.col(ro), width) + F.col("_o.j"))
+           .withColumn("_bx", F.try_add(_bucket(F.col(ra), width), F.col("_o.i")))
+           .withColumn("_by", F.try_add(_bucket(F.col(ro), width), F.col("_o.j")))
            .drop("_o"))
     dlat = F.col(la) - F.col(ra)
     dlng = F.col(lo) - F.col(ro)
@@ -84,7 +86,7 @@ def _follow(labels: DataFrame) -> DataFrame:
 
 
 def proximity_clusters(spark: SparkSession, keys: DataFrame, work: str, radius: float = DEFAULT_RADIUS,
-                       max_rounds: int = 200) -> DataFrame:
+                       max_rounds: int | None = None) -> DataFrame:
     """Connected components of same-day places linked by the proximity rule.
 
     Every place points at a label, initially the least of itself and its
@@ -94,7 +96,8 @@ def proximity_clusters(spark: SparkSession, keys: DataFrame, work: str, radius:
     labels two hops (pointer jumping).  Rounds stop when no label changes; the
     label is then the least (lat, lng) of the component.  Each round's labels
     are written to ``work`` and read back, which cuts the lineage completely (a
-    checkpoint would keep the growing plan around for statistics).
+    checkpoint would keep the growing plan around for statistics).  With
+    ``max_rounds``, labels that have not settled by then raise an error.
     """
     def written(df: DataFrame, name: str) -> DataFrame:
         df.write.mode("errorifexists").parquet(f"{work}/{name}")
@@ -107,7 +110,9 @@ def proximity_clusters(spark: SparkSession, keys: DataFrame, work: str, radius:
                      .select("obs_day", "node",
                              F.least(F.col("node"), F.coalesce(F.col("_m"), F.col("node"))).alias("label")),
                      "labels_0")
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
+        if max_rounds is not None and round_no > max_rounds:
+            raise RuntimeError(f"clusters have not settled after {max_rounds} rounds")
         across = (edges
                   .join(labels.select("obs_day", "node", F.col("label").alias("_ln")), ["obs_day", "node"])
                   .join(labels.select("obs_day", F.col("node").alias("nbr"), F.col("label").alias("_lb")),

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from spotcast.functions.formatting import day_text, double_text
 from spotcast.functions.geo import snap_exact
+from spotcast.operators.joins import salted_join
 from spotcast.operators.proximity import DEFAULT_RADIUS, nearest_match, radius_pairs
-from spotcast.sources.tables import KEY_COLUMNS
+from spotcast.sources.tables import KEY_COLUMNS, SIGHTING_COLUMNS
 
 MEASURES = ["rainfall", "temp_f"]
 
@@ -149,3 +150,15 @@ def call_provider(misses: DataFrame, fetch_batch, output: str) -> DataFrame:
     keys.mapInPandas(lambda batches: (fetch_batch(b) for b in batches), RESPONSE_SCHEMA) \
         .write.mode("errorifexists").parquet(output)
     return misses.sparkSession.read.parquet(output)
+
+
+def attach(rows: DataFrame, resolved: DataFrame, key_counts: DataFrame) -> DataFrame:
+    """Sightings with the weather of their key (``k_lat``, ``k_lng``, ``obs_day``), nulls if there is none.
+
+    Rows with a NaN coordinate have no key.  They stay out of the join, where all of
+    a day would meet in one task.
+    """
+    no_key = F.isnan("lat") | F.isnan("lng")
+    placed = salted_join(rows.filter(~no_key), resolved, ["k_lat", "k_lng", "obs_day"], key_counts)
+    rest = rows.filter(no_key).withColumns({m: F.lit(None).cast("double") for m in MEASURES})
+    return placed.select(*SIGHTING_COLUMNS).unionByName(rest.select(*SIGHTING_COLUMNS))

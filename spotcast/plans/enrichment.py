@@ -17,12 +17,10 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from spotcast.functions.species import CHOSEN_SPECIES
 from spotcast.operators import weather
-from spotcast.operators.joins import salted_left_join
 from spotcast.operators.proximity import proximity_clusters as cluster_keys
 from spotcast.plans.ingest import EXTRACTED_SQL
 from spotcast.plans.sql_terms import (KEYS, LATEST_RESPONSES_TEMPLATE, MERGED_CACHE, NEAREST, PAIRS,
@@ -31,7 +29,8 @@ from spotcast.session import work_dir
 from spotcast.sources import responses as response_source
 from spotcast.sources.sinks import saved, weather_text, write_lines
 from spotcast.sources.tables import (BASE_COLUMNS, ENRICHED_LOG, KEY_COLUMNS, SIGHTING_COLUMNS, SIGHTINGS,
-                                     WEATHER_CACHE, WEATHER_RESPONSES, read_table)
+                                     WEATHER_CACHE, WEATHER_RESPONSES, read_table, is_folder,
+                                     SIGHTING_SCHEMA)
 from spotcast.sources.weather_cache import parse_weather_cache
 
 MEASURES = ["rainfall", "temp_f"]
@@ -205,7 +204,8 @@ def enrich(spark: SparkSession, sightings: DataFrame, cache: DataFrame, response
     every row are replaced, by nulls when nothing serves the key.  Hot keys are
     spread over several tasks when rows are joined to their weather.  The input
     cache is snapshotted once, since matching, the upsert and the counters all
-    read it.
+    read it.  The saved cache holds the latest response of every key, looked up or not,
+    and nulls for keys that nothing answers, so a rerun makes no lookups.
     """
     cache = saved(spark, cache, f"{output}/cache_before")
     keys = saved(spark, weather.space_time_keys(sightings), f"{output}/keys")
@@ -213,16 +213,17 @@ def enrich(spark: SparkSession, sightings: DataFrame, cache: DataFrame, response
     misses = weather.cache_misses(keys, matches)
     if fetch_batch is not None:
         responses = weather.call_provider(misses, fetch_batch, f"{output}/answers")
-    fetched = saved(spark, weather.fetch_missing(misses, response_source.latest_weather(responses)),
-                    f"{output}/fetched")
+    latest = saved(spark, response_source.latest_weather(responses), f"{output}/latest")
+    fetched = saved(spark, weather.fetch_missing(misses, latest), f"{output}/fetched")
     resolved = (matches.select(*KEY_COLUMNS, *MEASURES)
                 .unionByName(fetched.select(*KEY_COLUMNS, *MEASURES))
                 .withColumnRenamed("lat", "k_lat").withColumnRenamed("lng", "k_lng"))
     key_counts = keys.withColumnRenamed("lat", "k_lat").withColumnRenamed("lng", "k_lng")
     rows = weather.with_key(sightings.select(*BASE_COLUMNS))
-    joined = salted_left_join(rows, resolved, ["k_lat", "k_lng", "obs_day"], key_counts)
-    joined.select(*SIGHTING_COLUMNS).write.mode("errorifexists").parquet(f"{output}/sightings")
-    updated = weather.update_cache(cache, fetched.select(*KEY_COLUMNS, *MEASURES))
+    weather.attach(rows, resolved, key_counts).write.mode("errorifexists").parquet(f"{output}/sightings")
+    unanswered = fetched.filter("NOT found")
+    answers = latest.unionByName(unanswered.select(*latest.columns))
+    updated = weather.update_cache(cache, answers.select(*KEY_COLUMNS, *MEASURES))
     updated.write.mode("errorifexists").parquet(f"{output}/cache")
     weather.cache_stats(cache, keys, matches).write.mode("errorifexists").parquet(f"{output}/stats")
     return EnrichmentRun(f"{output}/sightings", f"{output}/cache", f"{output}/stats", f"{output}/fetched")
@@ -278,10 +279,8 @@ FROM enriched_log
 
 
 def _appended_parts(spark: SparkSession, output: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(output)
-    except AnalysisException:
-        return None
+    # The schema is given because a run that failed may have left a folder without parts.
+    return spark.read.schema(SIGHTING_SCHEMA).parquet(output) if is_folder(spark, output) else None
 
 
 def resume(spark: SparkSession, sightings: DataFrame, written: DataFrame, responses: DataFrame,
@@ -304,7 +303,7 @@ def resume(spark: SparkSession, sightings: DataFrame, written: DataFrame, respon
     latest = (response_source.latest_weather(responses)
               .withColumnRenamed("lat", "k_lat").withColumnRenamed("lng", "k_lng"))
     key_counts = keyed.groupBy("k_lat", "k_lng", "obs_day").agg(F.count(F.lit(1)).alias("n_sightings"))
-    enriched = salted_left_join(keyed, latest, ["k_lat", "k_lng", "obs_day"], key_counts).select(*SIGHTING_COLUMNS)
+    enriched = weather.attach(keyed, latest, key_counts)
     part = f"{output}/part={run_id}"
     enriched.write.mode("errorifexists").parquet(part)
     return spark.read.parquet(part)

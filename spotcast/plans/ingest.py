@@ -11,9 +11,9 @@ from spotcast.plans.sql_terms import DECIMAL_RE, PARSED_CACHE, clean, snap_exact
 from spotcast.plans.sql_terms import snap_text as snap_text_sql
 from spotcast.plans.sql_terms import strip, text_day
 from spotcast.session import work_dir
-from spotcast.sources import responses, scanner, sighting_text, weather_cache
+from spotcast.sources import lookup_files, responses, scanner, sighting_text, weather_cache
 from spotcast.sources.sinks import saved, write_lines
-from spotcast.sources.tables import (SCANNER_FEED, SIGHTING_LINES, SIGHTINGS, WEATHER_CACHE,
+from spotcast.sources.tables import (RARITY_LINES, SCANNER_FEED, SIGHTING_LINES, SIGHTINGS, SPECIES_LINES, WEATHER_CACHE,
                                      WEATHER_RESPONSES, read_table)
 
 # --- sighting text lines -------------------------------------------------------------
@@ -319,3 +319,22 @@ RESPONSE_AUDIT_SQL = f"""
 SELECT outcome, count(*) AS n, count(DISTINCT (lat, lng, obs_day)) AS n_keys FROM ({OUTCOMES_SQL}) GROUP BY ALL
 """
 
+
+
+# --- lookup files -----------------------------------------------------------------------------
+
+def read_species_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The species table read from the lines of its raw file; bad lines are left out."""
+    return lookup_files.read_species_lines(read_table(spark, base_dir, SPECIES_LINES))
+
+
+def species_file_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of the raw species file that give no species, with the first failing check."""
+    return (lookup_files.classify_species_lines(read_table(spark, base_dir, SPECIES_LINES))
+            .filter("reason IS NOT NULL").select("line_no", "line", "reason"))
+
+
+def read_rarity_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rarity list in the order of its raw file, names resolved against the raw species file."""
+    return lookup_files.read_rarity_lines(read_table(spark, base_dir, RARITY_LINES),
+                                          read_table(spark, base_dir, SPECIES_LINES))

@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from spotcast.functions.geo import temperature_band
+from spotcast.functions.geo import out_of_range, temperature_band
 from spotcast.functions.species import FIRE_GROUP, WATER_GROUP
+from spotcast.operators import cleaning as cleaning_ops
 from spotcast.operators import grid
 from spotcast.operators.joins import checked_broadcast
 from spotcast.operators.species import rarest_ids
 from spotcast.plans.sql_terms import (FIRE_IN, WATER_IN, band, cell_x, cell_y, finite, has_temp,
-                                      in_grid)
+                                      in_grid, out_of_range as out_of_range_sql)
 from spotcast.session import work_dir
 from spotcast.sources.sinks import point_lines, read_lines, saved, write_lines
-from spotcast.sources.tables import RARITY, SIGHTINGS, SPECIES, read_table
+from spotcast.sources.tables import RARITY, SCANNER_FEED, SIGHTINGS, SPECIES, read_table
 
 RAREST_COUNT = 10
 
@@ -256,3 +257,39 @@ def export_points(spark: SparkSession, base_dir: str, output: str | None = None)
     parts = F.split(F.regexp_extract(F.col("line"), r"^\[(.*)\],$", 1), ",")
     return written.select(F.get(parts, 0).cast("double").alias("lat"),
                           F.get(parts, 1).cast("double").alias("lng"), "line")
+
+
+def scanner_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per map cell, how many known spawn points no scanner reaches and how many sightings lie there.
+
+    Sightings are reduced to one row per cell and spawn point before the scanned
+    spawn points are looked up.
+    """
+    repaired = cleaning_ops.repair_coordinates(_sightings(spark, base_dir))
+    usable = repaired.filter(~out_of_range(F.col("lat"), F.col("lng")) & ~F.isnan("lat") & ~F.isnan("lng"))
+    points = grid.with_cell(usable).groupBy("x", "y", "spawnpoint_id").agg(F.count(F.lit(1)).alias("_n"))
+    scanned = (read_table(spark, base_dir, SCANNER_FEED).select(F.col("spawn_id").alias("spawnpoint_id")).distinct()
+               .withColumn("_scanned", F.lit(True)))
+    missed = F.col("_scanned").isNull()
+    return (points.join(scanned, "spawnpoint_id", "left").groupBy("x", "y")
+            .agg(F.count(F.lit(1)).alias("n_spawnpoints"), F.count_if(missed).alias("n_missed"),
+                 F.sum(F.when(missed, F.col("_n")).otherwise(0)).alias("missed_sightings"))
+            .select("x", "y", "n_spawnpoints", "n_missed", (F.col("n_missed") / F.col("n_spawnpoints")).alias("missed_share"),
+                    "missed_sightings"))
+
+
+SCANNER_COVERAGE_GAPS_SQL = f"""
+WITH repaired AS (
+  SELECT spawnpoint_id, CASE WHEN {out_of_range_sql()} THEN lng ELSE lat END AS lat, CASE WHEN {out_of_range_sql()} THEN lat ELSE lng END AS lng
+  FROM sightings
+), points AS (
+  SELECT {cell_x()} AS x, {cell_y()} AS y, spawnpoint_id,
+         spawnpoint_id NOT IN (SELECT spawn_id FROM scanner_feed WHERE spawn_id IS NOT NULL) AS missed
+  FROM repaired WHERE NOT {out_of_range_sql()} AND {finite('lat')} AND {finite('lng')}
+)
+SELECT x, y, count(DISTINCT spawnpoint_id) AS n_spawnpoints,
+       count(DISTINCT spawnpoint_id) FILTER (missed) AS n_missed,
+       count(DISTINCT spawnpoint_id) FILTER (missed) / count(DISTINCT spawnpoint_id) AS missed_share,
+       count(*) FILTER (missed) AS missed_sightings
+FROM points GROUP BY x, y
+"""

@@ -17,8 +17,12 @@ KEY = ["lat", "lng", "obs_day"]
 
 
 def _summary():
-    parsed = F.from_json(F.col("body"), SUMMARY_SCHEMA)
-    return F.get(parsed.getField("history").getField("dailysummary"), 0)
+    # The JSON reader ignores what follows a complete value; as an array with exactly one
+    # element, a body with trailing text or a surplus bracket is invalid.
+    wrapped = F.concat(F.lit("["), F.col("body"), F.lit("]"))
+    parsed = F.from_json(wrapped, f"array<struct<{SUMMARY_SCHEMA.replace(' ', ':', 1)}>>", {"allowSingleQuotes": "false"})
+    only = F.when(F.size(parsed) == 1, F.get(parsed, 0))
+    return F.get(only.getField("history").getField("dailysummary"), 0)
 
 
 def with_outcome(responses: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ SECONDS_PER_UNIT = 10
 # Accepted times: from 1970-01-01 00:00:00 up to 2100-12-31 23:59:59, in epoch seconds.
 FIRST_SECOND = 0
 LAST_SECOND = 4133980799
+# Longer counts lie far outside the accepted times.
+MAX_DIGITS = 12
 
 
 def _units(c: Column) -> Column:
@@ -28,9 +30,14 @@ def _units(c: Column) -> Column:
 
 
 def unit_seconds(c: Column, seconds_per_unit: int = SECONDS_PER_UNIT) -> Column:
-    """Epoch seconds of a unit count, null if the text is not an integer or overflows."""
+    """Epoch seconds of a unit count, null if the text is not an integer.
+
+    Counts of more than ``MAX_DIGITS`` digits give a second outside the accepted range.
+    """
     t = _units(c)
-    return F.when(is_integer_text(t), t.try_cast("decimal(38,0)") * F.lit(seconds_per_unit))
+    digits = F.length(F.regexp_replace(t, r"^[+-]?0*", ""))
+    return F.when(is_integer_text(t), F.when(digits > MAX_DIGITS, F.lit(LAST_SECOND + 1).cast("bigint"))
+                  .otherwise(t.try_cast("bigint") * F.lit(seconds_per_unit)))
 
 
 def _in_range(seconds: Column) -> Column:

@@ -15,7 +15,7 @@ from spotcast.functions.formatting import TIME_TEXT_FORMAT
 from spotcast.functions.text import (clean_measure, is_blank, is_integer_text, parse_number,
                                      strip_padding)
 
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 PARSED_COLUMNS = ["file_name", "line_no", "encounter_id", "spawnpoint_id", "species_id", "lat",
                   "lng", "ts", "rainfall", "temp_f"]
@@ -32,7 +32,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Columns: file_name, line_no, line, reason and the parsed sighting columns.
     """
     body = F.regexp_replace(F.col("line"), r"^\uFEFF", "")
-    fields = F.split(F.regexp_replace(body, ",+$", ""), ",", -1)
+    fields = F.split(F.regexp_replace(body, r",+\z", ""), ",", -1)
     nf = F.size(fields)
     species_t = strip_padding(_field(fields, 2))
     lat_t = strip_padding(_field(fields, 3))

@@ -9,6 +9,8 @@ rejection.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, functions as F
 
 from spotcast.functions.formatting import DAY_TEXT_FORMAT
@@ -83,12 +85,14 @@ def conflicts(parsed: DataFrame) -> DataFrame:
 def read_weather_text(spark, paths) -> DataFrame:
     """Read five-column cache lines ``lat,lng,yyyyMMdd,rainfall,temp_f`` as cache text fields.
 
-    Blank lines are skipped; ``seq`` numbers the lines in read order (later lines
-    win when the cache is merged).  The result feeds :func:`classify_cache`.
+    Blank lines are skipped; ``seq`` numbers the lines in the order of ``paths``, then
+    of the file (later lines win when the cache is merged).  Name files one by one
+    where their order matters: the files of a folder are read in no certain order.  The result feeds :func:`classify_cache`.
     """
     from spotcast.functions.text import is_blank
 
-    lines = spark.read.text(paths).filter(~is_blank(F.col("value")))
+    files = [spark.read.text(p) for p in ([paths] if isinstance(paths, str) else paths)]
+    lines = reduce(DataFrame.union, files).filter(~is_blank(F.col("value")))
     fields = F.split(F.col("value"), ",", -1)
     return lines.select(F.monotonically_increasing_id().alias("seq"),
                         *[F.get(fields, i).alias(name)

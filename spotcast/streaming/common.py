@@ -6,32 +6,29 @@ its batch id, replacing that part if the batch is retried, and the query's
 checkpoint records which batches are committed.  A restart therefore resumes
 after the last committed batch, and a retried batch overwrites rather than
 duplicates its rows.  Late rows are simply handled in the batch they arrive
-in; the jobs keep no state that a watermark would have to bound.
+in.  Only the jobs that drop repeated input keep state: the keys they have seen.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from spotcast.sources.tables import read_table
+from spotcast.sources.tables import is_folder, read_table
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory()
+# Files that one micro-batch takes at most.
+FILES_PER_BATCH = 1000
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream table ``name`` of ``base_dir``: every Parquet file landing in the folder
     ``name.parquet``, or the single file of that name."""
     schema = read_table(spark, base_dir, name).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    if _is_folder(spark, path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
@@ -51,10 +48,7 @@ def batch_part(root: str, batch_id: int) -> str:
 
 def read_parts(spark: SparkSession, root: str) -> DataFrame | None:
     """All parts written under ``root`` so far, or None before the first one."""
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException:
-        return None
+    return spark.read.parquet(root) if is_folder(spark, root) else None
 
 
 def parts_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:

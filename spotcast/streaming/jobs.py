@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from spotcast.operators import activity, grid, weather
-from spotcast.operators.joins import salted_left_join
 from spotcast.plans.enrichment import merge_weather_cache
 from spotcast.session import work_dir
 from spotcast.sources import responses as response_source
@@ -105,7 +104,7 @@ def stream_enrich(spark: SparkSession, sightings_stream: DataFrame, cache: DataF
         resolved = (matches.select(*KEY_COLUMNS, *MEASURES).unionByName(fetched.select(*KEY_COLUMNS, *MEASURES))
                     .withColumnRenamed("lat", "k_lat").withColumnRenamed("lng", "k_lng"))
         key_counts = keys.withColumnRenamed("lat", "k_lat").withColumnRenamed("lng", "k_lng")
-        joined = salted_left_join(weather.with_key(batch), resolved, ["k_lat", "k_lng", "obs_day"], key_counts)
+        joined = weather.attach(weather.with_key(batch), resolved, key_counts)
         joined.select(*SIGHTING_COLUMNS).write.mode("overwrite").parquet(batch_part(rows_root, batch_id))
 
     run_available(sightings_stream, handle, f"{output}/_checkpoint")
@@ -125,26 +124,22 @@ def stream_enrich_sightings(spark: SparkSession, base_dir: str, output: str | No
 # --- file and feed ingestion ------------------------------------------------------------------
 
 def stream_parse_sighting_files(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
-    """Parse sighting text files as they land, each file once, with a quarantine.
+    """Parse sighting text files as they land, each line once, with a quarantine.
 
-    Each batch skips files an earlier batch already parsed, then writes its
-    parsed rows, its quarantined lines and the names of its files.
+    Streaming deduplication remembers the lines seen, by file and line number, so a
+    file that arrives again, or in several parts, gives each of its lines once.
     """
     output = output or work_dir(spark, "stream_parse_sighting_files")
-    parsed_root, quarantine_root, files_root = f"{output}/parsed", f"{output}/quarantine", f"{output}/files"
+    parsed_root, quarantine_root = f"{output}/parsed", f"{output}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = parts_before(spark, files_root, batch_id)
-        if seen is not None:
-            batch = batch.join(seen.select("file_name"), "file_name", "left_anti")
-        batch = batch.checkpoint(eager=True)
         classified = sighting_text.classify_lines(batch).checkpoint(eager=True)
         sighting_text.accepted_lines(classified).write.mode("overwrite").parquet(batch_part(parsed_root, batch_id))
         sighting_text.rejected_lines(classified).write.mode("overwrite").parquet(
             batch_part(quarantine_root, batch_id))
-        batch.select("file_name").distinct().write.mode("overwrite").parquet(batch_part(files_root, batch_id))
 
-    run_available(table_stream(spark, base_dir, SIGHTING_LINES), handle, f"{output}/_checkpoint")
+    lines = table_stream(spark, base_dir, SIGHTING_LINES).dropDuplicates(["file_name", "line_no"])
+    run_available(lines, handle, f"{output}/_checkpoint")
     parts = read_parts(spark, parsed_root)
     return parts.select(*sighting_text.PARSED_COLUMNS)
 
