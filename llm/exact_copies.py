@@ -18,6 +18,7 @@ from spotcast.session import work_dir
 from spotcast.sources.tables import read_table
 
 BUCKET_ENTRIES = 1_000_000
+ENTRY = "key bigint, group_size bigint, keep_id bigint, text_sha256 string, bucket int"
 
 
 def directory(slot_counts: dict[int, int], depth: int, bucket_entries: int) -> list[tuple[int, int]]:
@@ -83,7 +84,8 @@ def copy_groups(docs: DataFrame, key=None, bucket_entries: int = BUCKET_ENTRIES)
     entries.write.parquet(f"{work}/entries")
     write_index(spark.read.parquet(f"{work}/entries"), f"{work}/index", bucket_entries)
 
-    index = spark.read.parquet(f"{work}/index").filter("group_size > 1").drop("bucket")
+    # The schema is given because an index of no documents has no files.
+    index = spark.read.schema(ENTRY).parquet(f"{work}/index").filter("group_size > 1").drop("bucket")
     return (hashed.join(index, ["key", "text_sha256"], "left")
             .select("doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
                     F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
