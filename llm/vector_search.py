@@ -25,8 +25,8 @@ from spotcast.sources.tables import read_table
 NEIGHBOURS = 20
 # Vectors that the tree is fitted on, and queries that the visits are calibrated on.
 SAMPLE_VECTORS, SAMPLE_QUERIES = 20_000, 200
-BRANCHES, LEAF_VECTORS = 8, 200
-TARGET_RECALL = 0.97
+BRANCHES, LEAF_VECTORS = 8, 1_000
+TARGET_RECALL = 0.95
 BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 2_000
 
 
