@@ -22,11 +22,11 @@ from spotcast.sources.tables import is_folder, read_table
 FILES_PER_BATCH = 1000
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream table ``name`` of ``base_dir``: every Parquet file landing in the folder
     ``name.parquet``, or the single file of that name."""
     schema = read_table(spark, base_dir, name).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
     if is_folder(spark, path):
         return reader.parquet(path)

@@ -11,7 +11,7 @@ from collections import Counter
 from pyspark.sql import Window, functions as F
 
 from spotcast.operators import grid, proximity, weather
-from spotcast.operators.joins import salted_left_join
+from spotcast.operators.joins import salted_join
 from spotcast.plans import cleaning, enrichment, maps, models, species_reports
 from spotcast.session import work_dir
 from spotcast.sources import sighting_text
@@ -69,7 +69,7 @@ def test_salted_join_equals_plain_join(spark):
     rows = spark.createDataFrame([(k % 3, i) for i, k in enumerate([0] * 50 + [1] * 5 + [2])], "k int, i int")
     lookup = spark.createDataFrame([(0, "a"), (1, "b")], "k int, v string")
     counts = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n_sightings"))
-    salted = salted_left_join(rows, lookup, ["k"], counts, rows_per_split=4)
+    salted = salted_join(rows, lookup, ["k"], counts, rows_per_split=4)
     plain = rows.join(lookup, ["k"], "left")
     assert sorted(salted.select("k", "i", "v").collect()) == sorted(plain.select("k", "i", "v").collect())
 
@@ -289,7 +289,8 @@ def test_forecast_covers_the_last_day(spark, small_dir):
     assert all(str(r.forecast_day) > str(last_day) for r in rows)
 
 
-def test_streamed_cache_upsert_over_many_batches_keeps_latest_fetch(spark, small_dir):
+def test_streamed_cache_upsert_over_many_batches_keeps_latest_fetch(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("spotcast.streaming.common.FILES_PER_BATCH", 1)
     from spotcast.sources.responses import latest_weather
     responses = read_table(spark, small_dir, "weather_responses")
     landing = work_dir(spark, "test_landing")
@@ -330,7 +331,8 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_sighting_streams_over_late_files_equal_batch_results(spark, small_dir):
+def test_sighting_streams_over_late_files_equal_batch_results(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("spotcast.streaming.common.FILES_PER_BATCH", 1)
     landing = _landing_in_three_files(spark, small_dir, "sightings")
     sightings = read_table(spark, small_dir, SIGHTINGS)
     assert _same(stream_jobs.stream_spawnpoint_sessions(spark, landing), species_reports.spawnpoint_sessions(spark, small_dir))
