@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from llm.memory import Remembered
+from llm.text_arrays import small_batches
 from spotcast.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
@@ -166,7 +167,7 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shipped.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [t or "" for t in batch["text"].to_pylist()]
             ids = [coder.encode(t) for t in texts]
             restored = [coder.decode(i) == t for i, t in zip(ids, texts)]

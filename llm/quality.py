@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from llm.samples import labelled_sample
-from llm.text_arrays import text_bytes, word_hashes
+from llm.text_arrays import small_batches, text_bytes, word_hashes
 from spotcast.operators.joins import checked_broadcast
 from spotcast.session import work_dir
 from spotcast.sources.tables import read_table
@@ -100,7 +100,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, host: str = "source", pat
     prior = known.agg(F.avg("quality")).first()[0]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = pa.array(text_features(batch["text"]).tolist(), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch["quality"], rows], names=["quality", "features"])
 
@@ -110,7 +110,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, host: str = "source", pat
     weights = fit(x, np.array(sample["quality"].to_pylist(), float), 0.5 if prior is None else prior)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             odds = np.clip(_spread(text_features(batch["text"])) @ weights, -30, 30)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["host"], batch["path"], pa.array(odds)],
                                              names=["doc_id", "host", "path", "odds"])

@@ -34,14 +34,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from llm.components import connected_components
-from llm.text_arrays import distinct_per_text, mix, shingle_hashes, word_hashes
+from llm.text_arrays import BATCH_BYTES, distinct_per_text, mix, shingle_hashes, small_batches, word_hashes
 from spotcast.session import work_dir
 from spotcast.sources.tables import read_table
 
 WORDS_PER_SHINGLE = 5
 SIMILARITY_PERCENT = 80
 # Shingles that one task sorts at a time.
-SHINGLES_PER_PART = 4_000_000
+SHINGLES_PER_PART = 2_000_000
 # Members that one task searches at a time.
 GROUP_LIMIT = 5_000
 
@@ -66,7 +66,7 @@ def _sets(text: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def shingle_sets(docs: DataFrame, width: int = WORDS_PER_SHINGLE) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``set_id``, which equal sets share, per document."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             hashes, limits = _sets(batch["text"], width)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(np.diff(limits)), pa.array(_set_ids(hashes, limits))],
@@ -127,7 +127,7 @@ def _by_set(table: pa.Table, *names: tuple[str, type]) -> tuple[np.ndarray, ...]
 def _inverted_lists(docs: DataFrame, bits: int, width: int) -> DataFrame:
     """Shingles by the part of the hash space that owns them, once per set and batch."""
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 2 * BATCH_BYTES):
             hashes, limits = _sets(batch["text"], width)
             ids, sizes = _set_ids(hashes, limits), np.diff(limits)
             use = np.zeros(len(ids), bool)

@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 SEPARATORS = bytes([0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 # Bytes handled in one step, which bounds temporary arrays; longer texts take several steps.
 STEP_BYTES = 1 << 20
+# Text in one batch of rows, which bounds what a task holds beside its input.
+BATCH_BYTES = 4 << 20
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(SEPARATORS)] = False
@@ -59,6 +61,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``limit`` bytes of ``text``; a longer text comes alone."""
+    for batch in batches:
+        ends = text_bytes(batch["text"])[1]
+        start = 0
+        while start < len(batch):
+            end = max(start + 1, int(np.searchsorted(ends, ends[start] + limit, side="right")) - 1)
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def steps(data: np.ndarray, offsets: np.ndarray, step: int = STEP_BYTES) -> Iterator[tuple[int, int]]:
     """Byte ranges of about ``step`` bytes that end at a text's end or behind a separator."""
     start, size = 0, len(data)

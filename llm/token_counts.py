@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
 from llm.memory import Remembered
+from llm.text_arrays import small_batches
 from spotcast.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -113,7 +114,7 @@ def token_counts(docs: DataFrame, vocabulary: str, max_tokens: int = MAX_TOKENS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(shipped.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             tokens = [counter.count(t) if t else 0 for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_bytes"], pa.array(tokens, pa.int64())],
                                              names=["doc_id", "n_bytes", "n_tokens"])
