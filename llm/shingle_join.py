@@ -41,7 +41,7 @@ from spotcast.sources.tables import read_table
 WORDS_PER_SHINGLE = 5
 SIMILARITY_PERCENT = 80
 # Shingles that one task sorts at a time.
-SHINGLES_PER_PART = 2_000_000
+SHINGLES_PER_PART = 1_000_000
 # Members that one task searches at a time.
 GROUP_LIMIT = 5_000
 
@@ -155,10 +155,12 @@ def _shared_shingles(lists: DataFrame, bits: int) -> DataFrame:
         new[1:] = (shingles[1:] != shingles[:-1]) | (sets[1:] != sets[:-1])
         sets, sizes, shingles = sets[new], sizes[new], shingles[new]
         starts, lengths = _runs(shingles)
+        several = np.repeat(lengths > 1, lengths)
+        starts, lengths = starts[lengths > 1], lengths[lengths > 1]
         spread, leaders = np.repeat(lengths, lengths), np.repeat(sets[starts], lengths)
+        sets, sizes, shingles = sets[several], sizes[several], shingles[several]
         part = _part(sets, bits)
         order = np.lexsort((sets, part))
-        order = order[spread[order] > 1]
         if not len(order):
             return pa.table({c: pa.array([], t) for c, t in (("part", pa.int64()), *((c, pa.binary()) for c in (
                 "sets", "sizes", "counts", "shingles", "spread", "leaders")))})
