@@ -62,6 +62,7 @@ class PieceCoder:
         if any(p.type == _USER_DEFINED for p in proto.pieces) or any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self._ids):
             raise ValueError("pieces that the user defined or that span several words are not supported")
         self._bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == _BYTE}
+        self._is_byte = np.isin(np.arange(len(self.pieces)), list(self._bytes.values()))
         self._encoded = [bytes([int(p.piece[3:5], 16)]) if p.type == _BYTE else p.piece.encode() for p in proto.pieces]
         self._unknown = next(i for i, p in enumerate(proto.pieces) if p.type == _UNKNOWN)
         self._floor = min(self._scores[i] for i in self._ids.values()) - _UNKNOWN_PENALTY
@@ -143,7 +144,7 @@ class PieceCoder:
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece identifiers; the space put before every text is taken off."""
         ids = np.asarray(ids, np.int32)
-        if self._bytes and np.isin(ids, list(self._bytes.values())).any():
+        if self._is_byte[ids].any():
             text = b"".join(map(self._encoded.__getitem__, ids.tolist())).decode("utf-8", "replace")
         else:
             text = "".join(map(self.pieces.__getitem__, ids.tolist()))
