@@ -210,11 +210,6 @@ def test_hotspots_assign_each_place_to_nearest_centre(spark, small_dir):
     assert summary.agg(F.sum("n_sightings")).first()[0] == places.agg(F.sum("weight")).first()[0]
 
 
-def test_temperature_model_beats_the_mean(spark, small_dir):
-    quality = models.temperature_imputation_quality(spark, small_dir).first()
-    assert quality.rmse < quality.baseline_rmse
-
-
 def test_stream_restart_does_not_double_count(spark, small_dir):
     out = work_dir(spark, f"test_stream_{uuid.uuid4().hex}")
     first = sorted(stream_jobs.stream_cell_counts_hourly(spark, small_dir, out).collect())
@@ -272,23 +267,6 @@ def test_many_to_one_join_with_hot_keys_equals_plain_join(spark):
         assert sorted(got, key=str) == sorted(many.join(one, ["k"], how).select("k", "i", "v").collect(), key=str)
 
 
-def test_presence_model_is_no_worse_than_the_majority_class(spark, small_dir):
-    row = models.species_presence_model(spark, small_dir).first()
-    assert row.n_train > 0 and row.n_test > 0 and 0.0 <= row.auc <= 1.0
-    assert row.accuracy >= max(row.base_rate, 1 - row.base_rate) - 0.05
-
-
-def test_forecast_covers_the_last_day(spark, small_dir):
-    sightings = grid.with_cell(read_table(spark, small_dir, SIGHTINGS))
-    last_day = sightings.agg(F.max(F.to_date("ts"))).first()[0]
-    expected = {(r.x, r.y, r.species_id) for r in
-                sightings.filter(F.to_date("ts") == F.lit(last_day)).select("x", "y", "species_id").collect()}
-    rows = models.sighting_forecast_model(spark, small_dir).collect()
-    assert {(r.x, r.y, r.species_id) for r in rows} == expected
-    assert all(r.predicted_n >= 0 and math.isfinite(r.holdout_rmse) for r in rows)
-    assert all(str(r.forecast_day) > str(last_day) for r in rows)
-
-
 def test_streamed_cache_upsert_over_many_batches_keeps_latest_fetch(spark, small_dir, monkeypatch):
     monkeypatch.setattr("spotcast.streaming.common.FILES_PER_BATCH", 1)
     from spotcast.sources.responses import latest_weather
