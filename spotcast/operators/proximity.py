@@ -26,27 +26,34 @@ def _bucket(c, width: float):
     return F.floor(c / F.lit(width))
 
 
+def _in_buckets(df: DataFrame, columns: tuple[str, str], width: float, repeat: bool) -> DataFrame:
+    """Rows with finite places in their own bucket or, if ``repeat``, in all nine around it."""
+    lat, lng = (F.col(c) for c in columns)
+    placed = df.filter(is_finite(lat) & is_finite(lng))
+    if not repeat:
+        return placed.withColumns({"_bx": _bucket(lat, width), "_by": _bucket(lng, width)})
+    offsets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in _NEIGHBOURS])
+    return (placed.withColumn("_o", F.explode(offsets))
+            .withColumn("_bx", F.try_add(_bucket(lat, width), F.col("_o.i")))
+            .withColumn("_by", F.try_add(_bucket(lng, width), F.col("_o.j")))
+            .drop("_o"))
+
+
 def radius_pairs(left: DataFrame, right: DataFrame, radius: float = DEFAULT_RADIUS,
                  on: tuple[str, ...] = ("obs_day",), left_cols=("lat", "lng"),
-                 right_cols=("w_lat", "w_lng")) -> DataFrame:
+                 right_cols=("w_lat", "w_lng"), repeat_left: bool = False) -> DataFrame:
     """All pairs of ``left`` and ``right`` rows equal on ``on`` and within ``radius``.
 
-    Adds ``dist2``.  Rows with a non-finite coordinate match nothing.
+    Adds ``dist2``.  Rows with a non-finite coordinate match nothing.  The right side is
+    repeated into neighbouring buckets; choose ``repeat_left`` where the left is smaller.
     """
     if not radius > 0:
         raise ValueError("radius must be positive")
     width = radius * 1.01
     la, lo = left_cols
     ra, ro = right_cols
-    lhs = (left.filter(is_finite(F.col(la)) & is_finite(F.col(lo)))
-           .withColumn("_bx", _bucket(F.col(la), width))
-           .withColumn("_by", _bucket(F.col(lo), width)))
-    offsets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in _NEIGHBOURS])
-    rhs = (right.filter(is_finite(F.col(ra)) & is_finite(F.col(ro)))
-           .withColumn("_o", F.explode(offsets))
-           .withColumn("_bx", F.try_add(_bucket(F.col(ra), width), F.col("_o.i")))
-           .withColumn("_by", F.try_add(_bucket(F.col(ro), width), F.col("_o.j")))
-           .drop("_o"))
+    lhs = _in_buckets(left, left_cols, width, repeat_left)
+    rhs = _in_buckets(right, right_cols, width, not repeat_left)
     dlat = F.col(la) - F.col(ra)
     dlng = F.col(lo) - F.col(ro)
     r2 = radius * radius

@@ -66,14 +66,19 @@ def cache_as_right(cache: DataFrame) -> DataFrame:
     return cache.select("obs_day", F.col("lat").alias("w_lat"), F.col("lng").alias("w_lng"), *MEASURES)
 
 
-def cache_pairs(keys: DataFrame, cache: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFrame:
+def cache_pairs(keys: DataFrame, cache: DataFrame, radius: float = DEFAULT_RADIUS,
+                few_keys: bool = False) -> DataFrame:
     """Every same-day (key, cached place) pair within ``radius``."""
-    return radius_pairs(keys.select(*KEY_COLUMNS), cache_as_right(cache), radius)
+    return radius_pairs(keys.select(*KEY_COLUMNS), cache_as_right(cache), radius, repeat_left=few_keys)
 
 
-def nearest_weather(keys: DataFrame, cache: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFrame:
-    """For each key, the nearest cached weather on the same day (null measures still match)."""
-    return nearest_match(cache_pairs(keys, cache, radius))
+def nearest_weather(keys: DataFrame, cache: DataFrame, radius: float = DEFAULT_RADIUS,
+                    few_keys: bool = False) -> DataFrame:
+    """For each key, the nearest cached weather on the same day (null measures still match).
+
+    ``few_keys`` tells that the keys are fewer than the cache's rows.
+    """
+    return nearest_match(cache_pairs(keys, cache, radius, few_keys))
 
 
 def cache_misses(keys: DataFrame, matches: DataFrame) -> DataFrame:

@@ -283,13 +283,14 @@ def _appended_parts(spark: SparkSession, output: str) -> DataFrame | None:
     return spark.read.schema(SIGHTING_SCHEMA).parquet(output) if is_folder(spark, output) else None
 
 
-def resume(spark: SparkSession, sightings: DataFrame, written: DataFrame, responses: DataFrame,
-           output: str, species_ids=CHOSEN_SPECIES) -> DataFrame:
+def resume(spark: SparkSession, sightings: DataFrame, written: DataFrame, responses: DataFrame | None,
+           output: str, species_ids=CHOSEN_SPECIES, fetch_batch=None) -> DataFrame:
     """Enrich the chosen species' rows not yet written and append them to ``output``.
 
     Rows already written are ``written`` (an earlier run's output) plus every
     part under ``output``.  Pending rows take the latest stored response of
-    their exactly snapped place and day.  Each run appends one new part, so
+    their exactly snapped place and day or, when ``fetch_batch`` is given, the answer
+    of that provider, asked once per place and day.  Each run appends one new part, so
     nothing already written is rewritten, and a second run appends nothing.
     Returns the rows this run appended.
     """
@@ -300,6 +301,8 @@ def resume(spark: SparkSession, sightings: DataFrame, written: DataFrame, respon
     run_id = uuid.uuid4().hex
     pending = saved(spark, pending_rows(sightings, done, species_ids), f"{output}/_pending/{run_id}")
     keyed = weather.with_key(pending)
+    if fetch_batch is not None:
+        responses = weather.call_provider(weather.space_time_keys(pending), fetch_batch, f"{output}/_answers/{run_id}")
     latest = (response_source.latest_weather(responses)
               .withColumnRenamed("lat", "k_lat").withColumnRenamed("lng", "k_lng"))
     key_counts = keyed.groupBy("k_lat", "k_lng", "obs_day").agg(F.count(F.lit(1)).alias("n_sightings"))
@@ -325,19 +328,15 @@ FROM ({PENDING_SIGHTINGS_SQL}) p LEFT JOIN ({LATEST_RESPONSES_SQL}) r
 
 # --- upsert of the enriched output ------------------------------------------------------------
 
-def _one_per_key(df: DataFrame) -> DataFrame:
-    """One row per sighting key: the greatest temperature, then rainfall, nulls lowest."""
-    return (df.groupBy(*BASE_COLUMNS)
-            .agg(F.max(F.struct(F.col("temp_f").alias("_t"), F.col("rainfall").alias("_r"))).alias("_w"))
-            .select(*BASE_COLUMNS, F.col("_w._r").alias("rainfall"), F.col("_w._t").alias("temp_f")))
-
-
 def upsert(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Merge ``source`` rows into ``target`` by sighting key; the source wins, even with nulls."""
-    fresh = _one_per_key(source.select(*SIGHTING_COLUMNS))
-    kept = _one_per_key(target.select(*SIGHTING_COLUMNS)).join(fresh.select(*BASE_COLUMNS), BASE_COLUMNS,
-                                                                 "left_anti")
-    return fresh.unionByName(kept)
+    """Merge ``source`` rows into ``target`` by sighting key; the source wins, even with nulls.
+
+    Within a side, the greatest temperature, then rainfall, stands for a key, nulls lowest.
+    """
+    both = (target.select(*SIGHTING_COLUMNS, F.lit(0).alias("_source"))
+            .unionByName(source.select(*SIGHTING_COLUMNS, F.lit(1).alias("_source"))))
+    return (both.groupBy(*BASE_COLUMNS).agg(F.max(F.struct("_source", "temp_f", "rainfall")).alias("_w"))
+            .select(*BASE_COLUMNS, "_w.rainfall", "_w.temp_f"))
 
 
 def upsert_enriched_log(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
@@ -351,19 +350,12 @@ def upsert_enriched_log(spark: SparkSession, base_dir: str, output: str | None =
     return saved(spark, upsert(read_table(spark, base_dir, ENRICHED_LOG), fresh), f"{output}/table")
 
 
-def _one_per_key_sql(table: str) -> str:
-    return f"""
+UPSERT_ENRICHED_LOG_SQL = f"""
 SELECT encounter_id, spawnpoint_id, species_id, lat, lng, ts, rainfall, temp_f FROM (
   SELECT *, row_number() OVER (PARTITION BY encounter_id, spawnpoint_id, species_id, lat, lng, ts
-                               ORDER BY temp_f DESC NULLS LAST, rainfall DESC NULLS LAST) AS rn
-  FROM {table}) WHERE rn = 1
-"""
-
-
-UPSERT_ENRICHED_LOG_SQL = f"""
-WITH src AS ({_one_per_key_sql(f"({ENRICH_SIGHTINGS_WEATHER_SQL})")}),
-     tgt AS ({_one_per_key_sql("enriched_log")})
-SELECT * FROM src
-UNION ALL
-SELECT * FROM tgt ANTI JOIN src USING (encounter_id, spawnpoint_id, species_id, lat, lng, ts)
+                               ORDER BY fresh DESC, temp_f DESC NULLS LAST, rainfall DESC NULLS LAST) AS rn
+  FROM (SELECT *, 1 AS fresh FROM ({ENRICH_SIGHTINGS_WEATHER_SQL})
+        UNION ALL BY NAME
+        SELECT encounter_id, spawnpoint_id, species_id, lat, lng, ts, rainfall, temp_f, 0 AS fresh
+        FROM enriched_log)) WHERE rn = 1
 """

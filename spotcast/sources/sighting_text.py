@@ -9,11 +9,12 @@ either parsed or quarantined with the first failing check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from spotcast.functions.formatting import TIME_TEXT_FORMAT
 from spotcast.functions.text import (clean_measure, is_blank, is_integer_text, parse_number,
                                      strip_padding)
+from spotcast.operators.joins import checked_broadcast
 
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
@@ -80,15 +81,21 @@ def line_counts(lines: DataFrame) -> DataFrame:
 def read_sighting_text(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read raw sighting text files into (file_name, line_no, line).
 
-    Line numbers are 1-based within each file, so each file is read whole into
-    one row and split in the same task; no shuffle is needed.  A final newline
-    ends the last line rather than starting an empty one.
+    Line numbers are 1-based within each file.  Several tasks share a large file: a
+    line's number is its position in its block plus the lines of the blocks before.
+    The lines are checkpointed first, so that all steps see the same blocks.  A final
+    newline ends the last line rather than starting an empty one.
     """
-    raw = spark.read.option("wholetext", True).text(paths).withColumn("file_name", F.input_file_name())
-    parts = F.split(F.col("value"), "\n", -1)
-    lines = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return (raw.select("file_name", F.posexplode(lines).alias("pos", "line"))
-            .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"))
+    lines = (spark.read.option("lineSep", "\n").text(paths)
+             .select(F.input_file_name().alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
+             .checkpoint())
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+              .select("file_name", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1)
+                      .alias("shift")))
+    return (lines.join(checked_broadcast(blocks), ["file_name", "block"])
+            .select("file_name", (F.col("at") + F.col("shift")).cast("int").alias("line_no"), "line"))
 
 
 def read_sightings(spark: SparkSession, paths: list[str] | str, on_error: str = "quarantine") -> DataFrame:

@@ -84,23 +84,32 @@ def stream_hot_cells_sliding(spark: SparkSession, base_dir: str, output: str | N
 
 # --- continuous enrichment ----------------------------------------------------------------
 
+def _by_day(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:
+    """``table`` written in one folder per ``obs_day``, so that readers of some days open only those."""
+    table.repartitionByRange("obs_day", "lat", "lng").write.partitionBy("obs_day").parquet(path)
+    return spark.read.schema(table.schema).parquet(path).select(*table.columns)
+
+
 def stream_enrich(spark: SparkSession, sightings_stream: DataFrame, cache: DataFrame, responses: DataFrame,
                   output: str) -> DataFrame:
     """Enrich each arriving batch against a fixed cache and fixed stored responses.
 
-    The cache and the latest response per key are materialised once for the
-    run.  A batch's keys are matched like the batch job does, so the union of
-    all batches equals a single batch run over the whole input.
+    The cache and the latest response per key are written once for the run, by day,
+    and a batch reads only its own days.  A batch's keys are matched like the batch
+    job does, so the union of all batches equals a single batch run over the whole
+    input.
     """
-    fixed_cache = cache.checkpoint(eager=True)
-    latest = response_source.latest_weather(responses).checkpoint(eager=True)
+    fixed = work_dir(spark, "stream_enrich_lookups")
+    fixed_cache = _by_day(spark, cache, f"{fixed}/cache")
+    latest = _by_day(spark, response_source.latest_weather(responses), f"{fixed}/latest")
     rows_root = f"{output}/rows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*BASE_COLUMNS).checkpoint(eager=True)
         keys = weather.space_time_keys(batch).checkpoint(eager=True)
-        matches = weather.nearest_weather(keys, fixed_cache)
-        fetched = weather.fetch_missing(weather.cache_misses(keys, matches), latest)
+        own_days = F.col("obs_day").isin([r[0] for r in keys.select("obs_day").distinct().collect()])
+        matches = weather.nearest_weather(keys, fixed_cache.filter(own_days), few_keys=True)
+        fetched = weather.fetch_missing(weather.cache_misses(keys, matches), latest.filter(own_days))
         resolved = (matches.select(*KEY_COLUMNS, *MEASURES).unionByName(fetched.select(*KEY_COLUMNS, *MEASURES))
                     .withColumnRenamed("lat", "k_lat").withColumnRenamed("lng", "k_lng"))
         key_counts = keys.withColumnRenamed("lat", "k_lat").withColumnRenamed("lng", "k_lng")
