@@ -112,3 +112,10 @@ def test_recurring_lines_go_and_copies_stay(make_docs, words):
     assert [r.text for r in result] == [f"{own[2 * i]}\n{own[2 * i + 1]}" for i in range(20)] + [copied] * 10 + [None, "", "ok"]
     assert [r.n_dropped for r in result] == [1] * 20 + [0] * 13
     assert without_recurring_lines(make_docs([])).count() == 0
+
+
+def test_footers_of_two_lines_go_from_short_documents(make_docs, words):
+    footers = [f"{words(12)}\n{words(12)}" for _ in range(8)]
+    own = [words(12) for _ in range(160)]
+    docs = make_docs([f"{line}\n{footers[i % 8]}" for i, line in enumerate(own)])
+    assert [r.text for r in without_recurring_lines(docs).orderBy("doc_id").collect()] == own
