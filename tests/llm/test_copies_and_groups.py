@@ -119,3 +119,11 @@ def test_footers_of_two_lines_go_from_short_documents(make_docs, words):
     own = [words(12) for _ in range(160)]
     docs = make_docs([f"{line}\n{footers[i % 8]}" for i, line in enumerate(own)])
     assert [r.text for r in without_recurring_lines(docs).orderBy("doc_id").collect()] == own
+
+
+def test_lines_of_edited_copies_stay(make_docs, words):
+    rng, texts = random.Random(8), []
+    for _ in range(6):
+        original = [words(15) for _ in range(30)]
+        texts += ["\n".join(edited(line, rng, rng.random() < 0.6) for line in original) for _ in range(12)]
+    assert [r.text for r in without_recurring_lines(make_docs(texts)).orderBy("doc_id").collect()] == texts
