@@ -1,14 +1,15 @@
 """Mixing document sources to target weights with a low-discrepancy schedule.
 
 Every source is a shuffled stream of words, cut into blocks of equally many words.
-A schedule of slots says which source gives the next block: the multiples of the
-golden ratio, modulo 1, fall evenly into the sources' shares of the mix, so every
-stretch of the schedule has nearly the target proportions.  The n-th slot of a
-source takes its n-th block; a source that is used up starts again.
+A schedule of slots says which source gives the next block.  The slots of a source
+lie evenly over the whole schedule, each source shifted by another multiple of the
+golden ratio, so every stretch of the schedule has nearly the target proportions.
+The n-th slot of a source takes its n-th block; a source that is used up starts again.
 
 The schedule has about ``slots`` entries whatever the size of the corpus; blocks
-grow instead.  It is the only part that is made on the driver, beside one row per
-source.
+grow instead.  Small sources have smaller blocks, so that each has at least
+``MIN_SLOTS`` slots and reaches its target too.  The schedule is the only part that
+is made on the driver, beside one row per source.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from spotcast.operators.joins import checked_broadcast
@@ -27,6 +28,8 @@ WEIGHTS = (3.0, 1.0, 2.0)
 MIX_SHARE = 1.5
 MAX_REPEATS = 2
 SLOTS = 1 << 16
+# Slots of a source with a small share, as far as it has words for them.
+MIN_SLOTS = 256
 DOCUMENTS_PER_CHUNK = 10_000
 WORD = r"[^\x20\x09-\x0D]+"
 _GOLDEN = (5 ** 0.5 - 1) / 2
@@ -48,16 +51,26 @@ def targets(sizes: np.ndarray, weights: np.ndarray, total: float, max_repeats: f
     return out
 
 
+def slot_counts(sizes: np.ndarray, goals: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words in a block, blocks and slots of every source, so that its slots hold its goal to half a block."""
+    wanted = np.maximum(goals / max(goals.sum(), 1) * slots, MIN_SLOTS)
+    words = np.maximum(1, goals // wanted).astype(np.int64)
+    blocks = -(-sizes // words).astype(np.int64)
+    # The last block of a source may be short, so whole passes are counted apart.
+    passes = np.floor(goals / np.maximum(sizes, 1) + 1e-9)
+    rest = np.maximum(0, goals - passes * sizes)
+    return words, blocks, (passes * blocks + np.minimum(blocks, np.round(rest / words))).astype(np.int64)
+
+
 def schedule(shares: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
     """Source and rank within its source of every slot."""
-    edges = np.cumsum(shares) / shares.sum()
-    points = (np.arange(1, slots + 1) * _GOLDEN) % 1.0
-    source = np.minimum(np.searchsorted(edges, points, side="right"), len(shares) - 1)
-    order = np.argsort(source, kind="stable")
-    starts = np.searchsorted(source[order], np.arange(len(shares)))
-    rank = np.empty(slots, np.int64)
-    rank[order] = np.arange(slots) - starts[source[order]]
-    return source, rank
+    ends = np.round(np.cumsum(shares) / max(shares.sum(), 1e-300) * slots).astype(np.int64)
+    counts = np.diff(ends, prepend=0)
+    source = np.repeat(np.arange(len(shares)), counts)
+    rank = np.arange(len(source)) - np.repeat(ends - counts, counts)
+    shift = (np.arange(1, len(shares) + 1) * _GOLDEN) % 1.0
+    order = np.argsort((rank + shift[source]) / counts[source], kind="stable")
+    return source[order], rank[order]
 
 
 def _placed(sized: DataFrame, sources: DataFrame) -> DataFrame:
@@ -78,7 +91,7 @@ def _placed(sized: DataFrame, sources: DataFrame) -> DataFrame:
     return (rows.withColumn("offset", F.coalesce(F.sum("size").over(inside), F.lit(0)))
             .join(sums, ["source_no", "chunk"])
             .withColumn("start", F.col("base") + F.col("offset"))
-            .select("doc_id", "source_no", "source_size", "target", "size", "start"))
+            .select("doc_id", "source_no", "source_size", "target", "block_words", "size", "start"))
 
 
 class Mix:
@@ -100,28 +113,25 @@ class Mix:
         found.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
         sizes = np.array([r["size"] for r in found], float)
         goals = targets(sizes, np.resize(np.array(weights, float), len(sizes)), share * sizes.sum(), max_repeats)
-        self.block_words = max(1, int(goals.sum() // slots))
-        used = round(goals.sum() / self.block_words)
-        source, rank = schedule(goals, used) if used else (np.zeros(0, int), np.zeros(0, int))
-        blocks = np.maximum(1, -(-sizes // self.block_words)).astype(np.int64)
-        blocks = blocks[source] if used else rank
-        frame = pd.DataFrame({"slot": np.arange(used), "source_no": source, "block": rank % np.maximum(blocks, 1),
-                              "round": rank // np.maximum(blocks, 1)})
-        # A source at its limit may get a slot or two more than it has blocks for.
-        frame = frame[frame["round"] < max_repeats]
-        self.schedule = spark.createDataFrame(frame, "slot bigint, source_no bigint, block bigint, round bigint")
+        words, blocks, used = slot_counts(sizes, goals, slots)
+        # The largest block of any source.
+        self.block_words = int(words.max(initial=1))
+        source, rank = schedule(used, int(used.sum()))
+        self.schedule = spark.createDataFrame(pa.table({
+            "slot": np.arange(len(source)), "source_no": source, "block": rank % blocks[source],
+            "round": rank // blocks[source]}))
         self.sources = spark.createDataFrame(
-            [(r["source"], i, r["size"], float(g)) for i, (r, g) in enumerate(zip(found, goals))],
-            "name string, source_no bigint, source_size bigint, target double")
+            [(r["source"], i, r["size"], float(g), int(w)) for i, (r, g, w) in enumerate(zip(found, goals, words))],
+            "name string, source_no bigint, source_size bigint, target double, block_words bigint")
         _placed(self.sized, self.sources).write.parquet(f"{work}/placed")
         self.placed = spark.read.parquet(f"{work}/placed")
 
     def pieces(self) -> DataFrame:
         """The part of every document that falls into each block: ``skip`` words, then ``words``."""
-        size = F.lit(self.block_words)
+        size = F.col("block_words")
         end = F.col("start") + F.col("size")
         return (self.placed.withColumn("block", F.explode(F.sequence(
-                    F.expr(f"start div {self.block_words}"), F.expr(f"(start + size - 1) div {self.block_words}"))))
+                    F.expr("start div block_words"), F.expr("(start + size - 1) div block_words"))))
                 .withColumn("skip", F.greatest(F.lit(0), F.col("block") * size - F.col("start")))
                 .withColumn("words", F.least(end, (F.col("block") + 1) * size) - F.col("start") - F.col("skip")))
 
@@ -151,7 +161,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     ``doc_id`` count as one document.
     """
     mix = Mix(docs, **options)
-    first = (mix.placed.withColumn("block", F.expr(f"start div {mix.block_words}"))
+    first = (mix.placed.withColumn("block", F.expr("start div block_words"))
              .join(mix.schedule, ["source_no", "block"]).groupBy("source_no", "start", "doc_id").count()
              .groupBy("doc_id").agg(F.max("count").alias("_uses")))
     return (docs.dropDuplicates(["doc_id"]).join(first, "doc_id")

@@ -39,6 +39,15 @@ def test_mix_reaches_its_targets(make_docs, words):
     assert mixed_documents(docs).columns == docs.columns
 
 
+def test_small_sources_reach_their_targets(make_docs, words):
+    docs = make_docs([(i, words(400), "en", "large") for i in range(300)] + [(i, words(5), "en", "small") for i in range(300, 304)]
+                     + [(i, words(31), "en", "tiny") for i in range(304, 305)])
+    taken = {r.doc_id: r.taken for r in Mix(docs, slots=100).taken().collect()}
+    assert [taken[i] for i in range(300, 305)] == [10] * 4 + [62]
+    kept = [r.doc_id for r in mixed_documents(docs, slots=100).filter("source != 'large'").collect()]
+    assert sorted(kept) == sorted([*range(300, 305)] * 2)
+
+
 def test_pipeline_runs_on_odd_tables(spark, odd_dir):
     docs, steps = spark.read.parquet(f"{odd_dir}/documents.parquet"), {}
     columns = docs.columns
