@@ -19,7 +19,8 @@ rare, and finds every link between different sets:
 5. The links' connected components give each document its component.
 
 Groups above ``group_limit`` members are searched in blocks; then the members
-outside the group's main component are searched against all other blocks.
+outside the group's main component are searched against all other blocks, in
+portions that are no larger than a block.
 """
 
 from __future__ import annotations
@@ -212,10 +213,11 @@ def search_group(sets: list[int], sizes: list[int], shingles: list[np.ndarray],
 
     links: list[tuple[int, int]] = []
     lists: dict[int, list[int]] = {}
+    reach = 0
     order = sorted(range(len(sets)), key=lambda i: (sizes[i], sets[i]))
     for at, i in enumerate(order):
         needed, own = _needed(sizes[i], percent), shingles[i].tolist()
-        found = sorted((lists[s] for s in own if s in lists), key=len)
+        found = sorted((lists[s] for s in own if s in lists), key=len) if percent * sizes[i] <= reach else []
         if len(found) >= needed:
             short, long = found[:len(found) - needed + 1], found[len(found) - needed + 1:]
             for other, hits in groupby(merge(*short)):
@@ -234,11 +236,13 @@ def search_group(sets: list[int], sizes: list[int], shingles: list[np.ndarray],
                     parent[root(i)] = root(j)
         for s in own:
             lists.setdefault(s, []).append(at)
+        # Shingles that no other set has count against every link, so this is the largest partner it can have.
+        reach = max(reach, (100 + percent) * len(own) - percent * sizes[i])
     return links
 
 
 def _search(members: DataFrame, percent: int) -> DataFrame:
-    """Links within every (``grp``, ``block``)."""
+    """Links within every (``grp``, ``block``, ``portion``)."""
     def search(table: pa.Table) -> pa.Table:
         columns = [table[c].to_pylist() for c in ("set_id", "size", "root", "asks")]
         shingles = [np.frombuffer(v.as_buffer(), np.uint64) for v in table["shingles"]]
@@ -246,7 +250,31 @@ def _search(members: DataFrame, percent: int) -> DataFrame:
         a, b = zip(*links) if links else ([], [])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return members.groupBy("grp", "block").applyInArrow(search, "a bigint, b bigint")
+    return members.groupBy("grp", "block", "portion").applyInArrow(search, "a bigint, b bigint")
+
+
+def split_members(placed: DataFrame, roots: DataFrame, percent: int, group_limit: int) -> DataFrame:
+    """What is left to search in groups of several blocks: every block beside portions of the others' members.
+
+    Only members outside the group's largest component ask.  A portion has about
+    ``group_limit`` of them at most, so a task holds no more than two blocks.
+    Members that are too large for any partner in their group are left out.
+    """
+    split = (placed.filter("blocks > 1").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+             .withColumn("root", F.coalesce("root", "set_id")))
+    reach = (100 + percent) * F.length("shingles") / 8 - percent * F.col("size")
+    main = (split.groupBy("grp", "root").agg(F.count(F.lit(1)).alias("n"), F.max(reach).alias("reach")).groupBy("grp")
+            .agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.max("reach").alias("reach")))
+    split = split.join(main, "grp").filter(percent * F.col("size") <= F.col("reach"))
+    outside = split.filter("root != main")
+    portions = outside.groupBy("grp").agg(F.ceil(F.count(F.lit(1)) / group_limit).cast("int").alias("portions"))
+    columns = ["grp", "block", "portion", "set_id", "size", "shingles", "root"]
+    held = split.join(portions, "grp").withColumn("portion", F.explode(F.sequence(F.lit(0), F.col("portions") - 1)))
+    asking = (outside.join(portions, "grp").withColumn("home", F.col("block"))
+              .withColumn("portion", F.pmod(F.xxhash64("set_id"), F.col("portions")).cast("int"))
+              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).filter("block != home"))
+    return (held.select(*columns, F.lit(False).alias("asks"))
+            .unionByName(asking.select(*columns, F.lit(True).alias("asks"))))
 
 
 def _links(spark: SparkSession, members: DataFrame, work: str, percent: int, group_limit: int) -> DataFrame:
@@ -255,23 +283,13 @@ def _links(spark: SparkSession, members: DataFrame, work: str, percent: int, gro
     blocks = counts.select("grp", F.ceil(F.col("n") / group_limit).cast("int").alias("blocks"))
     placed = (members.join(blocks, "grp")
               .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")))
-    alone = placed.withColumns({"root": F.col("set_id"), "asks": F.lit(True)})
+    alone = placed.withColumns({"root": F.col("set_id"), "asks": F.lit(True), "portion": F.lit(0)})
     _search(alone, percent).write.parquet(f"{work}/links")
     links = spark.read.parquet(f"{work}/links")
     if not blocks.filter("blocks > 1").limit(1).count():
         return links
-    roots = connected_components(spark, links, f"{work}/blocks").withColumnRenamed("node", "set_id")
-    split = (placed.filter("blocks > 1").join(roots, "set_id", "left")
-             .withColumn("root", F.coalesce("root", "set_id")))
-    main = (split.groupBy("grp", "root").count().groupBy("grp")
-            .agg(F.max_by("root", F.struct("count", "root")).alias("main")))
-    split = split.join(main, "grp")
-    outside = (split.filter("root != main").withColumn("home", F.col("block"))
-               .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .filter("block != home"))
-    columns = ["grp", "block", "set_id", "size", "shingles", "root"]
-    asked = (split.select(*columns, F.lit(False).alias("asks"))
-             .unionByName(outside.select(*columns, F.lit(True).alias("asks"))))
+    roots = connected_components(spark, links, f"{work}/blocks")
+    asked = split_members(placed, roots, percent, group_limit)
     _search(asked, percent).write.parquet(f"{work}/more_links")
     return links.unionByName(spark.read.parquet(f"{work}/more_links"))
 

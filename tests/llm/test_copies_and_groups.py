@@ -7,13 +7,14 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from corpus_fixtures import make_docs, words
 from llm.components import connected_components
 from llm.exact_copies import EXACT_COPIES_SQL, copy_groups, directory, exact_copies
 from llm.line_templates import without_recurring_lines
-from llm.shingle_join import near_duplicates, representatives
+from llm.shingle_join import near_duplicates, representatives, split_members
 from spotcast.session import work_dir
 
 
@@ -66,6 +67,20 @@ def test_components_equal_brute_force(spark, words):
         assert found == expected
 
 
+def test_unlinked_members_of_a_large_group_are_searched_in_portions(spark):
+    rng, rows = random.Random(5), []
+    for i in range(1, 1001):
+        shingles = np.array(sorted(rng.sample(range(1000), 20)), np.uint64).tobytes()
+        rows.append((7, i, 20, bytearray(shingles), 10, i % 10))
+    placed = spark.createDataFrame(
+        rows, "grp bigint, set_id bigint, size bigint, shingles binary, blocks int, block int")
+    roots = spark.createDataFrame([(1, 1), (2, 1)], "node bigint, root bigint")
+    asked = split_members(placed, roots, percent=80, group_limit=100)
+    assert max(r["count"] for r in asked.groupBy("grp", "block", "portion").count().collect()) <= 250
+    met = asked.filter("asks").select("set_id", "block").distinct().groupBy("set_id").count().collect()
+    assert len(met) == 998 and {r["count"] for r in met} == {9}
+
+
 def test_representatives_keep_one_of_each_group(make_docs, words):
     text = words(50)
     docs = make_docs([text, text + " more", words(50), None, None])
