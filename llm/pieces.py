@@ -36,6 +36,8 @@ from spotcast.sources.tables import read_table
 MODEL = "piece_bpe_32k.model"
 # Words, and neighbouring pieces, in each half of a worker's memory.
 REMEMBERED_WORDS = 150_000
+# Longer words are encoded anew each time, so that the memory stays small.
+LONGEST_REMEMBERED = 40
 SPACE = "▁"
 _NORMAL, _UNKNOWN, _USER_DEFINED, _BYTE, _UNIGRAM, _BPE = 1, 2, 4, 6, 1, 2
 # How far an unknown character scores below the lowest piece in unigram models.
@@ -130,16 +132,24 @@ class PieceCoder:
         return out[::-1]
 
     def _word(self, word: str) -> bytes:
-        if len(word) > 1 and word[-2:] not in self._inside:  # no piece holds both characters
-            return self._words[word[:-1]] + self._words[word[-1]]
-        return np.array(self._segment(word), np.int32).tobytes()
+        """Identifiers of one word, encoded in parts where no piece holds two neighbouring characters.
+
+        Without pieces for single bytes a run of unknown characters is one piece, and the word stays whole.
+        """
+        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self._inside] if self._bytes else []
+        if not cuts:
+            return np.array(self._segment(word), np.int32).tobytes()
+        return b"".join(self._remembered(word[a:b]) for a, b in zip([0, *cuts], [*cuts, len(word)]))
+
+    def _remembered(self, word: str) -> bytes:
+        return self._words[word] if len(word) <= LONGEST_REMEMBERED else self._word(word)
 
     def encode(self, text: str) -> np.ndarray:
         """Piece identifiers of a text; an empty text has none."""
         if not text:
             return np.zeros(0, np.int32)
         text = self._prefix + text.replace(" ", SPACE)
-        return np.frombuffer(b"".join(map(self._words.__getitem__, self._split(text))), np.int32)
+        return np.frombuffer(b"".join(map(self._remembered, self._split(text))), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece identifiers; the space put before every text is taken off."""

@@ -59,3 +59,8 @@ def test_pipeline_runs_on_odd_tables(spark, odd_dir):
         assert name == "pieces" or docs.columns == columns
     assert 0 < steps["near_duplicates"] < steps["lines"] == steps["quality"] < 1000
     assert steps["pieces"] == steps["mix"]
+
+
+def test_last_stage_encodes_texts_without_any_space(spark, make_docs, odd_dir):
+    pieces = corpus_pipeline.encode_pieces(spark, make_docs(["9" * 60_000, "語" * 60_000, None]), odd_dir)
+    assert [r.restored for r in pieces.orderBy("doc_id").collect()] == [True] * 3

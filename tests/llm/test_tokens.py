@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from pathlib import Path
 
 import pytest
@@ -40,6 +41,16 @@ def test_pieces_equal_the_library_and_restore_texts(make_docs):
     assert encode_documents(make_docs([]), folder(MODEL)).count() == 0
 
 
+def test_long_runs_without_spaces_equal_the_library():
+    coder, library = PieceCoder(Path(folder(MODEL)).read_bytes()), sentencepiece.SentencePieceProcessor(model_file=folder(MODEL))
+    rng = random.Random(6)
+    runs = ["7", "0123456789", "日", "日本語の文章", "🙂", "é🙂7a", "-", "="]
+    texts = [run * (100_000 // len(run)) for run in runs] + ["".join(rng.choices("0123456789日本語a-", k=50_000)) for _ in range(3)]
+    for text in texts:
+        ids = coder.encode(text)
+        assert ids.tolist() == library.encode(text) and coder.decode(ids) == text
+
+
 def test_unigram_models_get_the_best_score():
     proto = sentencepiece_model_pb2.ModelProto.FromString(Path(folder(MODEL)).read_bytes())
     proto.trainer_spec.model_type = 1
