@@ -8,7 +8,7 @@ busy cell never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from spotcast.functions.geo import (GRID_X_CELLS, GRID_Y_CELLS, cell_x, cell_y, in_grid,
                                     is_finite, temperature_band)
@@ -25,10 +25,12 @@ def has_temperature(col: str = "temp_f") -> Column:
 
 
 def with_cell(df: DataFrame) -> DataFrame:
-    """Add the grid cell (x, y) of each row with finite coordinates; drop the others."""
-    return (finite_coordinates(df)
-            .withColumn("x", cell_x(F.col("lat")))
-            .withColumn("y", cell_y(F.col("lng"))))
+    """Add the grid cell (x, y) of each row with finite coordinates; drop the others.
+
+    A coordinate too large for a cell number leaves both x and y null.
+    """
+    x, y = cell_x(F.col("lat")), cell_y(F.col("lng"))
+    return finite_coordinates(df).withColumns({"x": F.when(y.isNotNull(), x), "y": F.when(x.isNotNull(), y)})
 
 
 def in_group(ids) -> Column:
@@ -63,6 +65,27 @@ def group_cell_means(sightings: DataFrame, species_ids) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.avg("temp_f").alias("mean_temp")))
 
 
+def with_week_before(days: DataFrame) -> DataFrame:
+    """``days``, a row with ``n`` per cell and day, with what the seven days before each held.
+
+    Adds ``prev_7`` (the cell's own ``n``), ``near_prev_7`` (that of the eight cells around
+    it, without wrapping) and ``days_since`` the cell's last earlier day. Each day's count is
+    handed to its neighbours first, so one window per cell serves both sums.
+    """
+    around = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1) if (i, j) != (0, 0)])
+    handed = (days.select("x", "y", "obs_day", "n", F.explode(around).alias("_to"))
+              .groupBy((F.col("x") + F.col("_to.i")).alias("x"), (F.col("y") + F.col("_to.j")).alias("y"), "obs_day")
+              .agg(F.sum("n").alias("_near")))
+    cell = Window.partitionBy("x", "y").orderBy(F.unix_date("obs_day"))
+    week = cell.rangeBetween(-7, -1)
+    earlier = F.max(F.when(F.col("n").isNotNull(), F.col("obs_day"))).over(cell.rangeBetween(Window.unboundedPreceding, -1))
+    return (days.join(handed, ["x", "y", "obs_day"], "full")
+            .withColumns({"prev_7": F.coalesce(F.sum("n").over(week), F.lit(0)),
+                          "near_prev_7": F.coalesce(F.sum("_near").over(week), F.lit(0)),
+                          "days_since": F.datediff("obs_day", earlier)})
+            .filter("n IS NOT NULL").drop("_near"))
+
+
 def banded_cells(cells: DataFrame) -> DataFrame:
     """Cells inside the grid with their colour band."""
     return (cells.filter(in_grid(F.col("x"), F.col("y")))

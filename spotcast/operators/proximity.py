@@ -71,7 +71,8 @@ def nearest_match(pairs: DataFrame, key=("lat", "lng", "obs_day"),
             .select(*key, "_m.w_lat", "_m.w_lng", *[f"_m.{c}" for c in carry], "_m.dist2"))
 
 
-def _undirected_edges(keys: DataFrame, radius: float) -> DataFrame:
+def near_places(keys: DataFrame, radius: float) -> DataFrame:
+    """Pairs of different places of one day within ``radius``, each in both orders: ``obs_day``, ``node``, ``nbr``."""
     right = keys.select("obs_day", F.col("lat").alias("w_lat"), F.col("lng").alias("w_lng"))
     pairs = radius_pairs(keys.select("lat", "lng", "obs_day"), right, radius)
     return (pairs.filter((F.col("lat") != F.col("w_lat")) | (F.col("lng") != F.col("w_lng")))
@@ -111,7 +112,7 @@ def proximity_clusters(spark: SparkSession, keys: DataFrame, work: str, radius:
         return spark.read.parquet(f"{work}/{name}")
 
     nodes = keys.select("obs_day", F.struct("lat", "lng").alias("node")).distinct()
-    edges = written(_undirected_edges(keys, radius), "edges")
+    edges = written(near_places(keys, radius), "edges")
     first = edges.groupBy("obs_day", "node").agg(F.min("nbr").alias("_m"))
     labels = written(nodes.join(first, ["obs_day", "node"], "left")
                      .select("obs_day", "node",

@@ -160,10 +160,10 @@ def call_provider(misses: DataFrame, fetch_batch, output: str) -> DataFrame:
 def attach(rows: DataFrame, resolved: DataFrame, key_counts: DataFrame) -> DataFrame:
     """Sightings with the weather of their key (``k_lat``, ``k_lng``, ``obs_day``), nulls if there is none.
 
-    Rows with a NaN coordinate have no key.  They stay out of the join, where all of
-    a day would meet in one task.
+    Rows with a NaN coordinate have no key: their null ``k_lng`` matches nothing, and a
+    random ``k_lat`` keeps them from meeting in one task.
     """
     no_key = F.isnan("lat") | F.isnan("lng")
-    placed = salted_join(rows.filter(~no_key), resolved, ["k_lat", "k_lng", "obs_day"], key_counts)
-    rest = rows.filter(no_key).withColumns({m: F.lit(None).cast("double") for m in MEASURES})
-    return placed.select(*SIGHTING_COLUMNS).unionByName(rest.select(*SIGHTING_COLUMNS))
+    spread = (rows.withColumn("k_lat", F.when(no_key, F.rand(7)).otherwise(F.col("k_lat")))
+              .withColumn("k_lng", F.when(~no_key, F.col("k_lng"))))
+    return salted_join(spread, resolved, ["k_lat", "k_lng", "obs_day"], key_counts).select(*SIGHTING_COLUMNS)

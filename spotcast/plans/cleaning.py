@@ -3,7 +3,7 @@ the merge of all sighting inputs without listed species."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from spotcast.operators import cleaning
 from spotcast.operators.joins import checked_broadcast
@@ -11,9 +11,10 @@ from spotcast.operators.species import listed_species_ids
 from spotcast.plans.sql_terms import is_nan, out_of_range
 from spotcast.session import work_dir
 from spotcast.sources import sighting_text
-from spotcast.sources.sinks import read_lines, saved, sightings_text, write_lines
+from spotcast.sources.sinks import sightings_text, write_lines
 from spotcast.sources.tables import (RARITY, SIGHTING_COLUMNS, SIGHTING_LINES, SIGHTINGS, SPECIES,
                                      read_table)
+from spotcast.sources.versions import replaced, write_version
 
 
 def _sightings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,9 +30,9 @@ INVALID_COORDINATES_SQL = f"SELECT * FROM sightings WHERE {out_of_range()}"
 
 
 def repair_coordinates(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
-    """Swap back latitude and longitude on out-of-range rows and save the repaired table."""
+    """Swap back latitude and longitude on out-of-range rows; the repaired table replaces ``output``."""
     output = output or work_dir(spark, "repair_coordinates")
-    return saved(spark, cleaning.repair_coordinates(_sightings(spark, base_dir)), output)
+    return replaced(spark, cleaning.repair_coordinates(_sightings(spark, base_dir)), output)
 
 
 REPAIR_COORDINATES_SQL = f"""
@@ -117,8 +118,7 @@ UNION ALL SELECT 'zero_temperature', zero_temperature FROM c
 
 def uncommon_sightings(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Merge sightings with the parsed sighting text files, drop every species on the
-    rarity list and remove duplicate rows; the result is written to ``output``, a new
-    folder (by default a fresh work folder)."""
+    rarity list and remove duplicate rows; the result replaces ``output``."""
     output = output or work_dir(spark, "uncommon_sightings")
     parsed = sighting_text.accepted_lines(
         sighting_text.classify_lines(read_table(spark, base_dir, SIGHTING_LINES)))
@@ -126,12 +126,12 @@ def uncommon_sightings(spark: SparkSession, base_dir: str, output: str | None =
     listed = checked_broadcast(listed_species_ids(read_table(spark, base_dir, RARITY),
                                                   read_table(spark, base_dir, SPECIES)))
     kept = merged.join(listed, "species_id", "left_anti").select(*SIGHTING_COLUMNS)
-    return saved(spark, cleaning.distinct_sightings(kept), output)
+    return replaced(spark, cleaning.distinct_sightings(kept), output)
 
 
 def write_sightings_text(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
-    """Write sightings in the eight-column text layout; returns the written lines."""
+    """Write sightings in the eight-column text layout, replacing ``output``; returns the written lines."""
     output = output or work_dir(spark, "write_sightings_text")
-    write_lines(sightings_text(_sightings(spark, base_dir)), output)
-    lines = read_lines(spark, output)
-    return lines.select(F.substring_index(F.col("line"), ",", 1).alias("encounter_id"), "line")
+    lines = sightings_text(_sightings(spark, base_dir))
+    write_version(spark, output, lambda path: write_lines(lines, path))
+    return lines

@@ -27,10 +27,11 @@ from spotcast.plans.sql_terms import (KEYS, LATEST_RESPONSES_TEMPLATE, MERGED_CA
                                       snap_exact)
 from spotcast.session import work_dir
 from spotcast.sources import responses as response_source
-from spotcast.sources.sinks import saved, weather_text, write_lines
+from spotcast.sources.sinks import saved, weather_text, write_lines, write_table
 from spotcast.sources.tables import (BASE_COLUMNS, ENRICHED_LOG, KEY_COLUMNS, SIGHTING_COLUMNS, SIGHTINGS,
                                      WEATHER_CACHE, WEATHER_RESPONSES, read_table, is_folder,
                                      SIGHTING_SCHEMA)
+from spotcast.sources.versions import Version, VersionConflict, find_version, read_version, replaced, write_version
 from spotcast.sources.weather_cache import parse_weather_cache
 
 MEASURES = ["rainfall", "temp_f"]
@@ -206,27 +207,31 @@ def enrich(spark: SparkSession, sightings: DataFrame, cache: DataFrame, response
     cache is snapshotted once, since matching, the upsert and the counters all
     read it.  The saved cache holds the latest response of every key, looked up or not,
     and nulls for keys that nothing answers, so a rerun makes no lookups.
+
+    Results are versions of ``output``/sightings and ``output``/cache, which replace those
+    of an earlier run once they are complete.
     """
-    cache = saved(spark, cache, f"{output}/cache_before")
-    keys = saved(spark, weather.space_time_keys(sightings), f"{output}/keys")
-    matches = saved(spark, weather.nearest_weather(keys, cache), f"{output}/matches")
+    work = f"{output}/_runs/{uuid.uuid4().hex}"
+    cache = saved(spark, cache, f"{work}/cache_before")
+    keys = saved(spark, weather.space_time_keys(sightings), f"{work}/keys")
+    matches = saved(spark, weather.nearest_weather(keys, cache), f"{work}/matches")
     misses = weather.cache_misses(keys, matches)
     if fetch_batch is not None:
-        responses = weather.call_provider(misses, fetch_batch, f"{output}/answers")
-    latest = saved(spark, response_source.latest_weather(responses), f"{output}/latest")
-    fetched = saved(spark, weather.fetch_missing(misses, latest), f"{output}/fetched")
+        responses = weather.call_provider(misses, fetch_batch, f"{work}/answers")
+    latest = saved(spark, response_source.latest_weather(responses), f"{work}/latest")
+    fetched = saved(spark, weather.fetch_missing(misses, latest), f"{work}/fetched")
     resolved = (matches.select(*KEY_COLUMNS, *MEASURES)
                 .unionByName(fetched.select(*KEY_COLUMNS, *MEASURES))
                 .withColumnRenamed("lat", "k_lat").withColumnRenamed("lng", "k_lng"))
     key_counts = keys.withColumnRenamed("lat", "k_lat").withColumnRenamed("lng", "k_lng")
-    rows = weather.with_key(sightings.select(*BASE_COLUMNS))
-    weather.attach(rows, resolved, key_counts).write.mode("errorifexists").parquet(f"{output}/sightings")
+    enriched = weather.attach(weather.with_key(sightings.select(*BASE_COLUMNS)), resolved, key_counts)
     unanswered = fetched.filter("NOT found")
     answers = latest.unionByName(unanswered.select(*latest.columns))
     updated = weather.update_cache(cache, answers.select(*KEY_COLUMNS, *MEASURES))
-    updated.write.mode("errorifexists").parquet(f"{output}/cache")
-    weather.cache_stats(cache, keys, matches).write.mode("errorifexists").parquet(f"{output}/stats")
-    return EnrichmentRun(f"{output}/sightings", f"{output}/cache", f"{output}/stats", f"{output}/fetched")
+    weather.cache_stats(cache, keys, matches).write.mode("errorifexists").parquet(f"{work}/stats")
+    written = {name: write_version(spark, f"{output}/{name}", lambda path, table=table: write_table(table, path)).folders[0]
+               for name, table in (("cache", updated), ("sightings", enriched))}
+    return EnrichmentRun(written["sightings"], written["cache"], f"{work}/stats", f"{work}/fetched")
 
 
 def enrich_sightings_weather(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
@@ -339,15 +344,32 @@ def upsert(target: DataFrame, source: DataFrame) -> DataFrame:
             .select(*BASE_COLUMNS, "_w.rainfall", "_w.temp_f"))
 
 
-def upsert_enriched_log(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+def upsert_into(spark: SparkSession, target: str, source: DataFrame, first: DataFrame | None = None) -> DataFrame:
+    """Merge ``source`` into the newest version of ``target``, in place; returns the merged table.
+
+    Readers see the table before or after the merge. A merge that another one overtakes
+    is made again from the other's result. ``first`` is the table's content before its
+    first version.
+    """
+    while True:
+        start = find_version(spark, target)
+        content = read_version(spark, start) if start else first if first is not None else source.limit(0)
+        try:
+            return replaced(spark, upsert(content, source), target, start or Version(0, ()))
+        except VersionConflict:
+            continue
+
+
+def upsert_enriched_log(spark: SparkSession, base_dir: str, output: str | None = None,
+                        fresh: DataFrame | None = None) -> DataFrame:
     """Merge a fresh enrichment run into the enriched output table.
 
-    The merged table is written as a new version beside the old one; readers
-    switch to it once it is complete, so no reader sees a half-written table.
+    The table lives below ``output``/table and starts from the stored enriched rows.
+    ``fresh`` takes the rows of a run already made; by default the sightings are enriched now.
     """
     output = output or work_dir(spark, "upsert_enriched_log")
-    fresh = enrich_sightings_weather(spark, base_dir, f"{output}/run")
-    return saved(spark, upsert(read_table(spark, base_dir, ENRICHED_LOG), fresh), f"{output}/table")
+    fresh = fresh if fresh is not None else enrich_sightings_weather(spark, base_dir, f"{output}/run")
+    return upsert_into(spark, f"{output}/table", fresh, read_table(spark, base_dir, ENRICHED_LOG))
 
 
 UPSERT_ENRICHED_LOG_SQL = f"""

@@ -15,13 +15,14 @@ from spotcast.sources import lookup_files, responses, scanner, sighting_text, we
 from spotcast.sources.sinks import saved, write_lines
 from spotcast.sources.tables import (RARITY_LINES, SCANNER_FEED, SIGHTING_LINES, SIGHTINGS, SPECIES_LINES, WEATHER_CACHE,
                                      WEATHER_RESPONSES, read_table)
+from spotcast.sources.versions import replaced, write_version
 
 # --- sighting text lines -------------------------------------------------------------
 
 _NUMBER_RE = f"[+-]?(NaN|Infinity|{DECIMAL_RE})"
 
 
-def _number_sql(t: str) -> str:
+def number_sql(t: str) -> str:
     return (f"(CASE WHEN regexp_full_match({t}, '{DECIMAL_RE}') THEN CAST({t} AS DOUBLE) "
             f"WHEN regexp_full_match({t}, '[+-]?NaN') THEN CAST('NaN' AS DOUBLE) "
             f"WHEN regexp_full_match({t}, '[+]?Infinity') THEN CAST('Infinity' AS DOUBLE) "
@@ -40,7 +41,7 @@ WITH f AS (
 ), p AS (
   SELECT *,
     CASE WHEN regexp_full_match(sp, '[+-]?[0-9]+') THEN TRY_CAST(sp AS INTEGER) END AS species_id,
-    {_number_sql('la')} AS lat, {_number_sql('lo')} AS lng,
+    {number_sql('la')} AS lat, {number_sql('lo')} AS lng,
     CASE WHEN regexp_full_match(tt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
          THEN try_strptime(tt, '%Y-%m-%d %H:%M:%S') END AS ts
   FROM t
@@ -224,16 +225,16 @@ FROM scanner_feed
 def convert_scanner_feed(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Convert the scanner export into the six-column sighting layout.
 
-    Accepted rows are written as six-column text to ``output``/lines (a new folder)
-    and rejected rows to ``output``/quarantine; the converted rows are returned.
+    One pass over the feed writes ``output``/feed, a table partitioned by outcome that
+    holds the quarantine too; its accepted rows then become the text lines of
+    ``output``/lines. Both replace what an earlier run left. The converted rows are returned.
     """
     output = output or work_dir(spark, "convert_scanner_feed")
-    classified = saved(spark, _classified_feed(spark, base_dir), f"{output}/classified")
-    accepted = scanner.accepted_feed(classified)
-    lines = accepted.select(F.concat_ws(",", "encounter_id", "spawnpoint_id", "species_id", "lat", "lng",
-                                        F.date_format("ts", "yyyy-MM-dd HH:mm:ss")).alias("line"))
-    write_lines(lines, f"{output}/lines")
-    scanner.rejected_feed(classified).write.mode("errorifexists").parquet(f"{output}/quarantine")
+    classified = _classified_feed(spark, base_dir).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantine")))
+    written = replaced(spark, classified, f"{output}/feed", partition_by=["outcome"])
+    accepted = scanner.accepted_feed(written.filter(F.col("outcome") == "accepted"))
+    write_version(spark, f"{output}/lines", lambda path: write_lines(scanner.feed_lines(accepted), path))
     return accepted
 
 

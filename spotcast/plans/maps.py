@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from spotcast.functions.geo import out_of_range, temperature_band
 from spotcast.functions.species import FIRE_GROUP, WATER_GROUP
 from spotcast.operators import cleaning as cleaning_ops
-from spotcast.operators import grid
+from spotcast.operators import grid, summaries
 from spotcast.operators.joins import checked_broadcast
 from spotcast.operators.species import rarest_ids
 from spotcast.plans.sql_terms import (FIRE_IN, WATER_IN, band, cell_x, cell_y, finite, has_temp,
@@ -20,6 +20,7 @@ from spotcast.plans.sql_terms import (FIRE_IN, WATER_IN, band, cell_x, cell_y, f
 from spotcast.session import work_dir
 from spotcast.sources.sinks import point_lines, read_lines, saved, write_lines
 from spotcast.sources.tables import RARITY, SCANNER_FEED, SIGHTINGS, SPECIES, read_table
+from spotcast.sources.versions import replaced
 
 RAREST_COUNT = 10
 
@@ -126,6 +127,38 @@ def approx_distinct_spawnpoints_per_cell(spark: SparkSession, base_dir: str) ->
             .agg(F.approx_count_distinct("spawnpoint_id", 0.02).cast("double").alias("n_spawnpoints_approx")))
 
 
+def sighting_subtotals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sightings and encounters by region, map cell, day and species, with all subtotals in one table."""
+    return summaries.sighting_subtotals(_sightings(spark, base_dir))
+
+
+_SUBTOTAL_CELLS_SQL = f"""
+SELECT *, CAST(floor(x / 100) AS INTEGER) AS region_x, CAST(floor(y / 100) AS INTEGER) AS region_y FROM (
+  SELECT CASE WHEN {finite('lat')} AND {finite('lng')} THEN {cell_x()} END AS x,
+         CASE WHEN {finite('lat')} AND {finite('lng')} THEN {cell_y()} END AS y,
+         CAST(ts AS DATE) AS obs_day, species_id, encounter_id FROM sightings)
+"""
+
+SIGHTING_SUBTOTALS_SQL = " UNION ALL ".join(f"""
+SELECT '{place}' AS place, {by_day} AS by_day, {by_species} AS by_species,
+       {"region_x, region_y" if place != "world" else "CAST(NULL AS INTEGER) AS region_x, CAST(NULL AS INTEGER) AS region_y"},
+       {"x, y" if place == "cell" else "CAST(NULL AS INTEGER) AS x, CAST(NULL AS INTEGER) AS y"},
+       {"obs_day" if by_day else "CAST(NULL AS DATE) AS obs_day"}, {"species_id" if by_species else "CAST(NULL AS INTEGER) AS species_id"},
+       count(*) AS n, count(DISTINCT encounter_id) AS n_encounters
+FROM ({_SUBTOTAL_CELLS_SQL}) GROUP BY ALL HAVING count(*) > 0
+""" for place in ("world", "region", "cell") for by_day in (False, True) for by_species in (False, True))
+
+
+def weekly_active_spawnpoints(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Estimated distinct spawn points of each map cell over the week that ends with each of its days.
+
+    One small summary per cell and day replaces ``output``; summaries can be merged, so
+    they answer for any period without the sightings.
+    """
+    output = output or work_dir(spark, "weekly_active_spawnpoints")
+    return summaries.active_lately(replaced(spark, summaries.daily_spawnpoints(_sightings(spark, base_dir)), output))
+
+
 # --- the temperature map ---------------------------------------------------------
 
 def _fire_cells(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ other fields are skipped without materialising them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, functions as F
 
 from spotcast.functions.text import clean_measure, strip_padding
@@ -17,11 +19,12 @@ KEY = ["lat", "lng", "obs_day"]
 
 
 def _summary():
-    # The JSON reader ignores what follows a complete value; as an array with exactly one
-    # element, a body with trailing text or a surplus bracket is invalid.
-    wrapped = F.concat(F.lit("["), F.col("body"), F.lit("]"))
-    parsed = F.from_json(wrapped, f"array<struct<{SUMMARY_SCHEMA.replace(' ', ':', 1)}>>", {"allowSingleQuotes": "false"})
-    only = F.when(F.size(parsed) == 1, F.get(parsed, 0))
+    # The JSON reader ignores what follows a complete value. The field behind the body is
+    # reached only if the body is one value, and nothing in it closes what it stands in.
+    wrapped = F.concat(F.lit('{"bodies":['), F.col("body"), F.lit('],"whole":true}'))
+    parsed = F.from_json(wrapped, f"bodies array<struct<{SUMMARY_SCHEMA.replace(' ', ':', 1)}>>, whole boolean",
+                         {"allowSingleQuotes": "false"})
+    only = F.when(parsed.getField("whole") & (F.size(parsed.getField("bodies")) == 1), F.get(parsed.getField("bodies"), 0))
     return F.get(only.getField("history").getField("dailysummary"), 0)
 
 
@@ -62,13 +65,13 @@ def response_audit(responses: DataFrame) -> DataFrame:
                  F.count_distinct(F.struct(*KEY)).alias("n_keys")))
 
 
-def latest_weather(responses: DataFrame) -> DataFrame:
-    """One fetched row per place and day: the latest fetch, then the highest response id.
+def latest_weather(responses: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """One fetched row per place and day (and each of ``also``): the latest fetch, then the highest response id.
 
     A ``max`` over a struct is a partial aggregate, so repeated fetches of one
     place collapse on the map side.
     """
-    extracted = extract_weather(responses.select("response_id", *KEY, "fetched_at", "body"))
-    return (extracted.groupBy(*KEY)
+    extracted = extract_weather(responses.select("response_id", *KEY, *also, "fetched_at", "body"))
+    return (extracted.groupBy(*KEY, *also)
             .agg(F.max(F.struct("fetched_at", "response_id", "rainfall", "temp_f")).alias("_w"))
-            .select(*KEY, "_w.rainfall", "_w.temp_f"))
+            .select(*KEY, *also, "_w.rainfall", "_w.temp_f"))

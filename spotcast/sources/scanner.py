@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from spotcast.functions.formatting import time_text
 from spotcast.functions.text import is_integer_text, strip_padding
+from spotcast.sources.sighting_text import coordinate, species_number
 
 FEED_COLUMNS = ["cell_id", "encounter_id", "spawn_id", "species_id", "lat", "lng", "despawn_time",
                 "scan_time"]
@@ -62,12 +64,34 @@ def classify_feed(feed: DataFrame, seconds_per_unit: int = SECONDS_PER_UNIT) ->
                        unit_time(F.col("scan_time"), seconds_per_unit).alias("scan_ts"))
 
 
+def scans(feed: DataFrame) -> DataFrame:
+    """Feed rows with a usable ``scan_ts``, whatever their other fields hold."""
+    return feed.withColumn("scan_ts", unit_time(F.col("scan_time"))).filter("scan_ts IS NOT NULL")
+
+
+def typed_feed(feed: DataFrame) -> DataFrame:
+    """Every feed row as a typed sighting, its fields read like those of sighting lines, with a ``reason`` if one fails."""
+    typed = classify_feed(feed).select(
+        "encounter_id", F.col("spawn_id").alias("spawnpoint_id"), species_number(F.col("species_id")).alias("species_id"),
+        coordinate(F.col("lat")).alias("lat"), coordinate(F.col("lng")).alias("lng"), "ts",
+        F.to_json(F.struct(*FEED_COLUMNS)).alias("row"), F.col("reason").alias("bad_time"))
+    reason = (F.when(F.col("bad_time").isNotNull(), F.col("bad_time")).when(F.col("species_id").isNull(), F.lit("bad_species"))
+              .when(F.col("lat").isNull(), F.lit("bad_lat")).when(F.col("lng").isNull(), F.lit("bad_lng")))
+    return typed.withColumn("reason", reason).drop("bad_time")
+
+
 def accepted_feed(classified: DataFrame) -> DataFrame:
     """Accepted rows in the six-column sighting layout; ids, species and places as text."""
     return classified.filter(F.col("reason").isNull()).select(
         "encounter_id", F.col("spawn_id").alias("spawnpoint_id"), "species_id", "lat", "lng", "ts")
 
 
+def feed_lines(accepted: DataFrame) -> DataFrame:
+    """The six-column text line of every converted row; a missing value prints ``null`` and keeps its place."""
+    parts = [*SIGHTING_TEXT_COLUMNS[:5], time_text(F.col("ts"))]
+    return accepted.select(F.concat_ws(",", *[F.coalesce(p, F.lit("null")) for p in parts]).alias("line"))
+
+
 def rejected_feed(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNotNull()).select(*FEED_COLUMNS, "reason")
 

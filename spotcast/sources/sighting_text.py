@@ -9,7 +9,7 @@ either parsed or quarantined with the first failing check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from spotcast.functions.formatting import TIME_TEXT_FORMAT
 from spotcast.functions.text import (clean_measure, is_blank, is_integer_text, parse_number,
@@ -27,6 +27,17 @@ def _field(fields, i: int):
     return F.get(fields, i)
 
 
+def species_number(text: Column) -> Column:
+    """The species id that a text field gives, null unless it is a whole number."""
+    stripped = strip_padding(text)
+    return F.when(is_integer_text(stripped), stripped.try_cast("int"))
+
+
+def coordinate(text: Column) -> Column:
+    """The degrees that a text field gives, null unless it is a number; ``NaN`` and ``Infinity`` are."""
+    return parse_number(strip_padding(text))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Parse every non-blank line; ``reason`` is null for accepted lines.
 
@@ -35,13 +46,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     body = F.regexp_replace(F.col("line"), r"^\uFEFF", "")
     fields = F.split(F.regexp_replace(body, r",+\z", ""), ",", -1)
     nf = F.size(fields)
-    species_t = strip_padding(_field(fields, 2))
-    lat_t = strip_padding(_field(fields, 3))
-    lng_t = strip_padding(_field(fields, 4))
     ts_t = strip_padding(_field(fields, 5))
-    species = F.when(is_integer_text(species_t), species_t.try_cast("int"))
-    lat = parse_number(lat_t)
-    lng = parse_number(lng_t)
+    species = species_number(_field(fields, 2))
+    lat = coordinate(_field(fields, 3))
+    lng = coordinate(_field(fields, 4))
     ts_ok = F.coalesce(ts_t.rlike(TIME_PATTERN), F.lit(False)) & \
         F.try_to_timestamp(ts_t, F.lit(TIME_TEXT_FORMAT)).isNotNull()
     ts = F.when(ts_ok, F.to_timestamp_ntz(ts_t, F.lit(TIME_TEXT_FORMAT)))

@@ -33,9 +33,10 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch:
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 
-def run_available(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_available(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str,
+                  output_mode: str = "append") -> None:
     """Process everything available now, batch by batch, then stop."""
-    query = (stream.writeStream.foreachBatch(handle_batch)
+    query = (stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())

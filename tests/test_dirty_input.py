@@ -29,10 +29,11 @@ def test_trailing_commas_before_a_carriage_return(spark):
 
 def test_only_valid_json_has_weather(spark):
     good = '{"history":{"dailysummary":[{"precipi":"0.5","maxtempi":"80"}]}}'
-    bodies = [good, good + "x", good + "}", good.replace('"', "'"), good + "," + good, "", None]
+    bodies = [good, good + "x", good + "}", good.replace('"', "'"), good + "," + good, "", None,
+              good + "]", good + "] x", good + "],[1]", good + ']}', good[:-1], "[" + good, "[" + good + "]", " " + good + " "]
     rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "response_id int, body string")
     found = [(r.rainfall, r.temp_f) for r in responses.extract_weather(rows).orderBy("response_id").collect()]
-    assert found == [(0.5, 80.0)] + [(None, None)] * 6
+    assert found == [(0.5, 80.0)] + [(None, None)] * 13 + [(0.5, 80.0)]
 
 
 def test_very_long_times_are_out_of_range(spark):

@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import pytest
 
-from spotcast.plans import cleaning, enrichment, ingest, maps, species_reports
-from spotcast.streaming import jobs as stream_jobs
+from spotcast.plans import cleaning, enrichment, features, ingest, lookups, maps, scans, species_reports
+from spotcast.streaming import jobs as stream_jobs, spawnpoints
 
 from conftest import assert_same_rows, duck
 
-MODULES = [maps, cleaning, species_reports, ingest, enrichment, stream_jobs]
+MODULES = [maps, cleaning, species_reports, ingest, enrichment, lookups, scans, features, stream_jobs, spawnpoints]
 
 
 def _cases():

@@ -108,9 +108,11 @@ def test_text_files_round_trip_and_fail_mode(spark, small_dir):
     from spotcast.plans.cleaning import write_sightings_text
     from spotcast.session import work_dir
     from spotcast.sources.tables import read_table
+    from spotcast.sources.versions import find_version
 
     folder = work_dir(spark, "test_text_files")
     write_sightings_text(spark, small_dir, folder)
+    folder = find_version(spark, folder).folders[0]
     back = sighting_text.read_sightings(spark, f"{folder}/*.txt", on_error="fail").drop("file_name", "line_no")
     original = read_table(spark, small_dir, "sightings").fillna(0.0, ["rainfall", "temp_f"])
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0

@@ -8,9 +8,9 @@ import os
 from pyspark.sql import functions as F
 
 from spotcast.operators import weather
-from spotcast.plans import cleaning, enrichment, maps
+from spotcast.plans import cleaning, enrichment, ingest, maps
 from spotcast.session import work_dir
-from spotcast.sources import sighting_text
+from spotcast.sources import scanner, sighting_text, versions
 from spotcast.sources.tables import SIGHTING_SCHEMA
 
 NAN = float("nan")
@@ -70,6 +70,38 @@ def test_upsert_keeps_one_row_per_key_and_the_source_wins(spark):
     assert enrichment.upsert(merged, source).exceptAll(merged).count() == 0
 
 
+def test_merges_into_one_table_add_up_and_repeat_safely(spark):
+    def rows(*found):
+        return spark.createDataFrame([(e, "s", 4, 1.0, 2.0, NOON, r, t) for e, r, t in found], SIGHTING_SCHEMA)
+
+    target = work_dir(spark, "test_upsert_into")
+    enrichment.upsert_into(spark, target, rows(("a", 0.1, 60.0), ("b", 0.2, 70.0)), first=rows(("z", 0.0, 50.0)))
+    for _ in range(2):
+        merged = enrichment.upsert_into(spark, target, rows(("b", None, None), ("c", 0.3, 80.0)), first=rows(("y", 0.0, 1.0)))
+        assert {r.encounter_id: r.temp_f for r in merged.collect()} == {"a": 60.0, "b": None, "c": 80.0, "z": 50.0}
+
+
+def test_second_run_replaces_what_the_first_one_wrote(spark):
+    feed = [("cell", "e1", None, "16", "1.5", None, "147334156", "147334100"), ("cell", "e,2", "s", "x", "NaN", "2", " +5 ", ""),
+            ("cell", "e3", "s", "16", "1", "2", "soon", "")]
+    schema = ", ".join(f"{c} string" for c in scanner.FEED_COLUMNS)
+    output = work_dir(spark, "test_feed")
+    for rows in (feed[:1], feed):
+        got = ingest.convert_scanner_feed(spark, _tables(spark, scanner_feed=(rows, schema)), output)
+    lines = spark.read.text(*versions.find_version(spark, f"{output}/lines").folders)
+    assert sorted(r.value for r in lines.collect()) == [
+        "e,2,s,x,NaN,2,1970-01-01 00:00:50", "e1,null,16,1.5,null,2016-09-08 13:32:40"]
+    assert got.count() == 2
+    everything = versions.read_current(spark, f"{output}/feed")
+    assert [r.encounter_id for r in everything.filter("outcome = 'quarantine'").collect()] == ["e3"]
+
+
+def test_text_ids_may_hold_commas(spark):
+    base = _tables(spark, sightings=([("1,2", "s", 1, 1.0, 2.0, NOON, None, 70.0)], SIGHTING_SCHEMA))
+    row = cleaning.write_sightings_text(spark, base).first()
+    assert (row.encounter_id, row.line) == ("1,2", "1,2,s,1,1.0,2.0,2016-09-08 12:00:00,null,70.0")
+
+
 def test_resumed_run_asks_the_provider_once_per_place_and_day(spark):
     def service(keys):
         # Made-up answers for the test; the place tells the temperature.
