@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from corpus_fixtures import make_docs, words
 from llm.components import connected_components
 from llm.exact_copies import EXACT_COPIES_SQL, copy_groups, directory, exact_copies
-from llm.line_templates import without_recurring_lines
+from llm.line_templates import merged_lines, without_recurring_lines
 from llm.shingle_join import near_duplicates, representatives, split_members
 from spotcast.session import work_dir
 
@@ -142,3 +142,39 @@ def test_lines_of_edited_copies_stay(make_docs, words):
         original = [words(15) for _ in range(30)]
         texts += ["\n".join(edited(line, rng, rng.random() < 0.6) for line in original) for _ in range(12)]
     assert [r.text for r in without_recurring_lines(make_docs(texts)).orderBy("doc_id").collect()] == texts
+
+
+def test_short_lines_and_lines_without_spaces_go_when_they_recur(make_docs, words):
+    own = [words(12) for _ in range(60)]
+    footers = ["Read more", "版权所有未经许可不得转载违者必究", "x", ""]
+    docs = make_docs([f"{line}\n{footers[i % 4]}" for i, line in enumerate(own)]).withColumn("_lines", F.lit("clash"))
+    got = without_recurring_lines(docs).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [f"{line}\n" if i % 4 == 3 else line for i, line in enumerate(own)]
+    assert got[0].asDict()["_lines"] == "clash"
+
+
+def test_long_passages_go_when_two_documents_share_them(make_docs, words):
+    passage, shorter = words(55), words(20)
+    texts = ["\n".join([words(15), line, words(15), words(15)]) for line in (passage, passage, shorter, shorter)]
+    got = [r.text.split("\n") for r in without_recurring_lines(make_docs(texts)).orderBy("doc_id").collect()]
+    assert [len(lines) for lines in got] == [3, 3, 4, 4] and passage not in got[0]
+
+
+def test_footers_go_from_pages_that_have_copies(make_docs, words):
+    rng, footer, texts = random.Random(3), words(12), []
+    for _ in range(20):
+        page = [words(15) for _ in range(12)]
+        texts += ["\n".join([*(edited(line, rng, i == rng.randrange(12)) for i, line in enumerate(page)), footer]) for _ in range(6)]
+    got = without_recurring_lines(make_docs(texts)).orderBy("doc_id").collect()
+    assert [r.text + "\n" + footer for r in got] == texts
+
+
+def test_places_where_lines_differ_become_variable(make_docs, words):
+    lines = np.array([[1, 2, 3, 4, 5, 6, 7, 8, 9, 10]] * 5 + [[1, 2, 3, 40, 50, 60, 70, 80, 9, 10]], np.uint32)
+    lines[1, 9], lines[2, 4], lines[3, 6], lines[4, 3:6] = 11, 12, 13, 14
+    assert merged_lines(lines).tolist() == [0, 0, 0, 0, 4, 5]
+    town = ["Ashford", "Bexley", "Corby", "Derby", "Ely", "Frome"]
+    notice = "Printed by order of the mayor of {} on the first day of the month in the {} year"
+    own = [words(12) for _ in town]
+    docs = make_docs([f"{line}\n{notice.format(t, t[::-1])}" for line, t in zip(own, town)])
+    assert [r.text for r in without_recurring_lines(docs).orderBy("doc_id").collect()] == own
