@@ -1,10 +1,9 @@
 """Mixing document sources to target weights with a low-discrepancy schedule.
 
 Every source is a shuffled stream of words, cut into blocks of equally many words.
-A schedule of slots says which source gives the next block.  The slots of a source
-lie evenly over the whole schedule, each source shifted by another multiple of the
-golden ratio, so every stretch of the schedule has nearly the target proportions.
-The n-th slot of a source takes its n-th block; a source that is used up starts again.
+A schedule of slots says which source gives the next block.  Each slot is a point of
+the golden-ratio sequence, mapped to a source through the cumulative shares, so every
+stretch of the schedule has nearly the target proportions.  The n-th slot of a source takes its n-th block; a source that is used up starts again.
 
 The schedule has about ``slots`` entries whatever the size of the corpus; blocks
 grow instead.  Small sources have smaller blocks, so that each has at least
@@ -63,14 +62,26 @@ def slot_counts(sizes: np.ndarray, goals: np.ndarray, slots: int) -> tuple[np.nd
 
 
 def schedule(shares: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """Source and rank within its source of every slot."""
+    """Source and rank within its source of every slot, ``slots`` in all.
+
+    The multiples of the golden ratio, taken modulo 1, are spread evenly over any
+    stretch of them. Each is mapped through the cumulative shares to a source. Drawing
+    goes on until every source has its slots; one that has them all is passed over.
+    """
     ends = np.round(np.cumsum(shares) / max(shares.sum(), 1e-300) * slots).astype(np.int64)
     counts = np.diff(ends, prepend=0)
-    source = np.repeat(np.arange(len(shares)), counts)
-    rank = np.arange(len(source)) - np.repeat(ends - counts, counts)
-    shift = (np.arange(1, len(shares) + 1) * _GOLDEN) % 1.0
-    order = np.argsort((rank + shift[source]) / counts[source], kind="stable")
-    return source[order], rank[order]
+    drawn = total = int(counts.sum())
+    while True:
+        points = np.arange(1, drawn + 1) * _GOLDEN % 1.0
+        source = np.searchsorted(ends, points * total, side="right")
+        by_source = np.argsort(source, kind="stable")
+        found = np.bincount(source, minlength=len(counts))
+        rank = np.empty(drawn, np.int64)
+        rank[by_source] = np.arange(drawn) - np.repeat(np.cumsum(found) - found, found)
+        if (found >= counts).all():
+            kept = rank < counts[source]
+            return source[kept], rank[kept]
+        drawn += drawn // 8 + 8
 
 
 def _placed(sized: DataFrame, sources: DataFrame) -> DataFrame:
