@@ -105,7 +105,9 @@ def test_copies_equal_sql(spark, odd_dir):
 def test_copies_with_colliding_keys(spark):
     rows = [(1, "a"), (2, "A"), (3, "a"), (4, None), (5, ""), (6, "b"), (7, "a "), (8, "x" * 200_000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("key", F.lit("clash"))
-    found = copy_groups(docs, key=lambda t: F.length(t) % 2 + F.lit(0).cast("bigint"), bucket_entries=2).collect()
+    colliding = lambda t: F.length(t) % 2 + F.lit(0).cast("bigint")
+    found = copy_groups(docs, key=colliding, bucket_bytes=2).collect()  # so that each key has many pages
+    assert sorted(found) == sorted(copy_groups(docs, key=colliding).collect())
     groups = defaultdict(list)
     for i, text in rows:
         groups[text or ""].append(i)
