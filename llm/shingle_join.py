@@ -15,9 +15,13 @@ rare, and finds every link between different sets:
    original meet in very few groups.
 4. Each group solves a T-occurrence problem per member: the shortest inverted
    lists are heap-merged, the long ones are probed by binary search (DivideSkip).
-   Members already connected are not compared again.
+   For components, members already connected are not compared again;
+   ``similar_sets`` returns every link.
 5. The links' connected components give each document its component.
 
+A shingle of very many sets has no owner, as its list would not fit in a task: a
+sample of the texts tells which these are, and each set keeps its own.
+
 Groups above ``group_limit`` members are searched in blocks; then the members
 outside the group's main component are searched against all other blocks, in
 portions that are no larger than a block.
@@ -45,6 +49,14 @@ SIMILARITY_PERCENT = 80
 SHINGLES_PER_PART = 1_000_000
 # Members that one task searches at a time.
 GROUP_LIMIT = 5_000
+# Sets on the inverted list of one shingle that a task holds; more in a very large corpus, so that at most
+# COMMON_SHINGLES have longer lists.
+COMMON_SETS, COMMON_SHINGLES = 1_000_000, 1_000_000
+# Sampled sets in which a shingle of COMMON_SETS sets is expected; half of them make it common.
+SAMPLE_HITS = 200
+
+
+_SHARED = "part bigint, sets binary, sizes binary, counts binary, shingles binary, spread binary, leaders binary"
 
 
 def _needed(size: int, percent: int) -> int:
@@ -125,8 +137,32 @@ def _by_set(table: pa.Table, *names: tuple[str, type]) -> tuple[np.ndarray, ...]
             *(_unpacked(table[c], k)[at] for c, k in names))
 
 
-def _inverted_lists(docs: DataFrame, bits: int, width: int) -> DataFrame:
-    """Shingles by the part of the hash space that owns them, once per set and batch."""
+def common_shingles(docs: DataFrame, sets: int, shingles: int, width: int, common_sets: int = COMMON_SETS) -> np.ndarray:
+    """Shingles that come in about ``common_sets`` different texts or more, sorted.
+
+    ``sets`` and ``shingles`` are the numbers of texts and of their shingles.  A shingle
+    of fewer texts may be among them, which changes no result.
+    """
+    limit = max(common_sets, 2 * shingles // COMMON_SHINGLES)
+    if sets < limit:
+        return np.zeros(0, np.uint64)
+    share = min(1.0, SAMPLE_HITS / limit)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(_sets(batch["text"], width)[0].view(np.int64))], names=["shingle"])
+
+    sample = (docs.select("text", F.xxhash64("text").alias("text_hash"))
+              .filter(F.pmod("text_hash", F.lit(1 << 30)) < int(share * (1 << 30))).dropDuplicates(["text_hash"]))
+    found = (sample.select("text").mapInArrow(spread, "shingle bigint").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+             .filter(F.col("n") >= share * limit / 2).select("shingle").toArrow()["shingle"])
+    return np.sort(found.to_numpy().view(np.uint64))
+
+
+def _inverted_lists(docs: DataFrame, bits: int, width: int, common: np.ndarray) -> DataFrame:
+    """Shingles by the part of the hash space that owns them, once per set and batch; none of the ``common`` ones."""
+    shipped = docs.sparkSession.sparkContext.broadcast(common)
+
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 2 * BATCH_BYTES):
             hashes, limits = _sets(batch["text"], width)
@@ -138,6 +174,9 @@ def _inverted_lists(docs: DataFrame, bits: int, width: int) -> DataFrame:
                 continue
             hashes = hashes[np.repeat(use, sizes)]
             owner = np.repeat(np.flatnonzero(use), sizes[use])
+            if len(shipped.value):
+                owned = ~np.isin(hashes, shipped.value)
+                hashes, owner = hashes[owned], owner[owned]
             part = _part(hashes, bits)
             order = np.argsort(part.astype(np.int32), kind="stable")
             owner = owner[order]
@@ -146,6 +185,28 @@ def _inverted_lists(docs: DataFrame, bits: int, width: int) -> DataFrame:
     return docs.select("text").mapInArrow(post, "part bigint, sets binary, sizes binary, counts binary, shingles binary")
 
 
+def _common_lists(docs: DataFrame, bits: int, width: int, common: np.ndarray) -> DataFrame:
+    """The ``common`` shingles of every set, sent straight to the part that owns the set."""
+    shipped = docs.sparkSession.sparkContext.broadcast(common)
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            hashes, limits = _sets(batch["text"], width)
+            ids, sizes = _set_ids(hashes, limits), np.diff(limits)
+            owner = np.repeat(np.arange(len(ids)), sizes)
+            held = np.isin(hashes, shipped.value)
+            hashes, owner = hashes[held], owner[held]
+            if not len(hashes):
+                continue
+            part = _part(ids[owner], bits)
+            order = np.lexsort((ids[owner], part))
+            hashes, owner = hashes[order], owner[order]
+            yield _packed(part[order], ids[owner], sizes[owner], shingles=hashes,
+                          spread=np.full(len(hashes), 65535, np.uint16), leaders=mix(hashes).view(np.int64))
+
+    return docs.select("text").mapInArrow(post, _SHARED)
+
+
 def _shared_shingles(lists: DataFrame, bits: int) -> DataFrame:
     """Shingles of two or more sets, sent to the part that owns each set."""
     def count(table: pa.Table) -> pa.Table:
@@ -169,8 +230,7 @@ def _shared_shingles(lists: DataFrame, bits: int) -> DataFrame:
                                               spread=np.minimum(spread[order], 65535).astype(np.uint16),
                                               leaders=leaders[order])])
 
-    return lists.groupBy("part").applyInArrow(
-        count, "part bigint, sets binary, sizes binary, counts binary, shingles binary, spread binary, leaders binary")
+    return lists.groupBy("part").applyInArrow(count, _SHARED)
 
 
 def _group_members(shared: DataFrame, percent: int) -> DataFrame:
@@ -184,10 +244,13 @@ def _group_members(shared: DataFrame, percent: int) -> DataFrame:
             needed = _needed(size, percent)
             if held < needed:
                 continue
-            own = slice(start, start + held)
-            rare = np.lexsort((shingles[own], spread[own]))[:held - needed + 1]
-            packed = np.sort(shingles[own]).tobytes()
-            rows += [(int(g), int(sets[start]), size, packed) for g in np.unique(leaders[own][rare])]
+            # Texts with equal sets may each have sent a common shingle.
+            own, first = np.unique(shingles[start:start + held], return_index=True)
+            if len(own) < needed:
+                continue
+            rare = first[np.argsort(spread[start + first], kind="stable")[:len(own) - needed + 1]]
+            packed = own.tobytes()
+            rows += [(int(g), int(sets[start]), size, packed) for g in np.unique(leaders[start + rare])]
         columns = list(zip(*rows)) or [[]] * 4
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                         names=["grp", "set_id", "size", "shingles"])
@@ -196,9 +259,11 @@ def _group_members(shared: DataFrame, percent: int) -> DataFrame:
 
 
 def search_group(sets: list[int], sizes: list[int], shingles: list[np.ndarray], roots: list[int],
-                 asks: list[bool], percent: int) -> list[tuple[int, int]]:
+                 asks: list[bool], percent: int, every: bool = False) -> list[tuple[int, int]]:
     """Links that connect the members of one group; pairs already connected give none.
 
+    With ``every``, links connect nothing, so all are returned but those of equal ``roots``.
+
     ``shingles`` may leave out shingles that no other set has, ``sizes`` counts them
     all.  Members with equal ``roots`` are connected from the start.  Of two members
     at least one must ask.
@@ -233,7 +298,8 @@ def search_group(sets: list[int], sizes: list[int], shingles: list[np.ndarray],
                     left -= 1
                 if 100 * total >= percent * (sizes[i] + sizes[j] - total):
                     links.append((sets[i], sets[j]))
-                    parent[root(i)] = root(j)
+                    if not every:
+                        parent[root(i)] = root(j)
         for s in own:
             lists.setdefault(s, []).append(at)
         # Shingles that no other set has count against every link, so this is the largest partner it can have.
@@ -241,12 +307,12 @@ def search_group(sets: list[int], sizes: list[int], shingles: list[np.ndarray],
     return links
 
 
-def _search(members: DataFrame, percent: int) -> DataFrame:
+def _search(members: DataFrame, percent: int, every: bool = False) -> DataFrame:
     """Links within every (``grp``, ``block``, ``portion``)."""
     def search(table: pa.Table) -> pa.Table:
         columns = [table[c].to_pylist() for c in ("set_id", "size", "root", "asks")]
         shingles = [np.frombuffer(v.as_buffer(), np.uint64) for v in table["shingles"]]
-        links = search_group(columns[0], columns[1], shingles, columns[2], columns[3], percent)
+        links = search_group(columns[0], columns[1], shingles, columns[2], columns[3], percent, every)
         a, b = zip(*links) if links else ([], [])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -277,12 +343,17 @@ def split_members(placed: DataFrame, roots: DataFrame, percent: int, group_limit
             .unionByName(asking.select(*columns, F.lit(True).alias("asks"))))
 
 
-def _links(spark: SparkSession, members: DataFrame, work: str, percent: int, group_limit: int) -> DataFrame:
-    """Links that connect all similar sets of all groups."""
+def _in_blocks(members: DataFrame, group_limit: int) -> tuple[DataFrame, DataFrame]:
+    """Members of groups of two or more with their ``block``, and the number of ``blocks`` of each group."""
     counts = members.groupBy("grp").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     blocks = counts.select("grp", F.ceil(F.col("n") / group_limit).cast("int").alias("blocks"))
-    placed = (members.join(blocks, "grp")
-              .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")))
+    return (members.join(blocks, "grp")
+            .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))), blocks
+
+
+def _links(spark: SparkSession, members: DataFrame, work: str, percent: int, group_limit: int) -> DataFrame:
+    """Links that connect all similar sets of all groups."""
+    placed, blocks = _in_blocks(members, group_limit)
     alone = placed.withColumns({"root": F.col("set_id"), "asks": F.lit(True), "portion": F.lit(0)})
     _search(alone, percent).write.parquet(f"{work}/links")
     links = spark.read.parquet(f"{work}/links")
@@ -294,8 +365,42 @@ def _links(spark: SparkSession, members: DataFrame, work: str, percent: int, gro
     return links.unionByName(spark.read.parquet(f"{work}/more_links"))
 
 
+def _candidates(docs: DataFrame, sets: DataFrame, work: str, width: int, percent: int, shingles_per_part: int,
+                common_sets: int) -> DataFrame:
+    """The groups in which similar sets of ``docs`` meet, written below ``work``."""
+    texts, total = sets.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    bits = max(4, (total // shingles_per_part).bit_length())
+    common = common_shingles(docs, texts, total, width, common_sets)
+    shared = _shared_shingles(_inverted_lists(docs, bits, width, common), bits)
+    if len(common):
+        shared = shared.unionByName(_common_lists(docs, bits, width, common))
+    _group_members(shared, percent).write.parquet(f"{work}/members")
+    return docs.sparkSession.read.parquet(f"{work}/members")
+
+
+def similar_sets(docs: DataFrame, width: int = WORDS_PER_SHINGLE, percent: int = SIMILARITY_PERCENT,
+                 group_limit: int = GROUP_LIMIT, shingles_per_part: int = SHINGLES_PER_PART,
+                 common_sets: int = COMMON_SETS) -> DataFrame:
+    """Every link between different shingle sets of ``docs``, once: ``a`` and ``b``, with ``a < b``.
+
+    ``shingle_sets`` tells which documents have a set; those of one set are copies and
+    have no row here.  Texts are read as in ``near_duplicates``.  The result grows with
+    the square of a group of edited copies, so ask for it only where links are needed.
+    """
+    work = work_dir(docs.sparkSession, "similar_sets")
+    shingle_sets(docs, width).write.parquet(f"{work}/sets")
+    sets = docs.sparkSession.read.parquet(f"{work}/sets")
+    placed, _ = _in_blocks(_candidates(docs, sets, work, width, percent, shingles_per_part, common_sets), group_limit)
+    # Each pair of blocks has a task. Where two different blocks meet, members of one block have one root.
+    paired = (placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .withColumn("root", F.when(F.col("other") == F.col("block"), F.col("set_id")).otherwise(F.col("block")))
+              .withColumns({"portion": F.greatest("block", "other"), "block": F.least("block", "other"), "asks": F.lit(True)}))
+    return _search(paired, percent, every=True).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = WORDS_PER_SHINGLE, percent: int = SIMILARITY_PERCENT,
-                    group_limit: int = GROUP_LIMIT, shingles_per_part: int = SHINGLES_PER_PART) -> DataFrame:
+                    group_limit: int = GROUP_LIMIT, shingles_per_part: int = SHINGLES_PER_PART,
+                    common_sets: int = COMMON_SETS) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
 
     A-Z count as a-z; words are separated by ASCII white space.  A text with fewer
@@ -308,11 +413,8 @@ def near_duplicates(docs: DataFrame, width: int = WORDS_PER_SHINGLE, percent: in
     work = work_dir(spark, "shingle_join")
     shingle_sets(docs, width).write.parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
-    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    bits = max(4, (total // shingles_per_part).bit_length())
-    shared = _shared_shingles(_inverted_lists(docs, bits, width), bits)
-    _group_members(shared, percent).write.parquet(f"{work}/members")
-    links = _links(spark, spark.read.parquet(f"{work}/members"), work, percent, group_limit)
+    members = _candidates(docs, sets, work, width, percent, shingles_per_part, common_sets)
+    links = _links(spark, members, work, percent, group_limit)
     roots = connected_components(spark, links, f"{work}/components")
 
     classes = (sets.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))

@@ -14,7 +14,7 @@ from corpus_fixtures import make_docs, words
 from llm.components import connected_components
 from llm.exact_copies import EXACT_COPIES_SQL, copy_groups, directory, exact_copies
 from llm.line_templates import merged_lines, without_recurring_lines
-from llm.shingle_join import near_duplicates, representatives, split_members
+from llm.shingle_join import common_shingles, near_duplicates, representatives, shingle_sets, similar_sets, split_members
 from spotcast.session import work_dir
 
 
@@ -62,11 +62,31 @@ def test_components_equal_brute_force(spark, words):
     rows = corpus(words)
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("set_id", F.lit("clash"))
     expected = brute_components(rows)
-    for options in ({}, {"group_limit": 7, "shingles_per_part": 500}):
+    for options in ({}, {"group_limit": 7, "shingles_per_part": 500}, {"common_sets": 8}):
         found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, **options).collect()}
         assert found == expected
 
 
+def test_all_links_between_different_sets_are_returned(spark, words):
+    rows = corpus(words)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    sets = {frozenset(shingles(t)) for _, t in rows} - {frozenset()}
+    linked = {frozenset((a, b)) for a in sets for b in sets if a != b and 100 * len(a & b) >= 80 * len(a | b)}
+    texts = dict(rows)
+    names = {r.set_id: frozenset(shingles(texts[r.doc_id])) for r in shingle_sets(docs).collect()}
+    for options in ({}, {"group_limit": 7, "common_sets": 8}):
+        found = [frozenset((names[r.a], names[r.b])) for r in similar_sets(docs, **options).collect()]
+        assert len(found) == len(linked) and set(found) == linked
+    assert similar_sets(docs.limit(0)).count() == 0
+
+
+def test_common_shingles_are_those_of_many_texts(spark, words):
+    notice = "all rights reserved by us"
+    docs = spark.createDataFrame([(f"{words(20)} {notice}",) for _ in range(50)] + [(words(20),)] * 50, "text string")
+    assert len(common_shingles(docs, sets=100, shingles=1900, width=5, common_sets=40)) == 1
+    assert len(common_shingles(docs, sets=100, shingles=1900, width=5, common_sets=101)) == 0
+
+
 def test_unlinked_members_of_a_large_group_are_searched_in_portions(spark):
     rng, rows = random.Random(5), []
     for i in range(1, 1001):
