@@ -190,14 +190,15 @@ def gram_buckets(data: np.ndarray, sizes: tuple[int, ...], bits: int) -> np.ndar
     return out
 
 
-def text_grams(column: pa.Array, sizes: tuple[int, ...], bits: int) -> Iterator[tuple[int, np.ndarray]]:
+def text_grams(column: pa.Array, sizes: tuple[int, ...], bits: int, step: int = STEP_BYTES) -> Iterator[tuple[int, np.ndarray]]:
     """N-gram buckets of a string column in steps: the text's number and its buckets, 0 included.
 
-    Every text is framed by separators; a long text comes in several steps.
+    Every text is framed by separators; a long text comes in several steps, which cut no n-gram.
     """
     data, offsets = text_bytes(column)
+    edge = np.full(1, 32, np.uint8)
     for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-        for start in range(a, b, STEP_BYTES):
-            end = min(b, start + STEP_BYTES)
-            edge = np.full(1, 32, np.uint8)
-            yield i, gram_buckets(np.concatenate([edge, data[start:end], edge]), sizes, bits)
+        framed = np.concatenate([edge, data[a:b], edge])
+        for start in range(0, len(framed) if b > a else 0, step):
+            part = framed[start:start + step + max(sizes) - 1]
+            yield i, gram_buckets(part, sizes, bits)[:, :step]
