@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from spotcast.operators import cache_history, grid, places, summaries
 from spotcast.operators.weather import update_cache
@@ -112,3 +113,11 @@ def test_week_before_counts_the_cell_and_its_neighbours(spark):
     got = {(r.x, r.y, r.obs_day.day): (r.n, r.prev_7, r.near_prev_7, r.days_since) for r in grid.with_week_before(table).collect()}
     assert got == {(5, 5, 1): (10, 0, 0, None), (5, 5, 8): (1, 10, 7, 7), (5, 5, 9): (2, 1, 10, 1), (6, 6, 2): (7, 0, 10, None),
                    (7, 5, 2): (100, 0, 0, None), (4, 5, 8): (3, 0, 10, None), (5, 5, 30): (4, 0, 0, 21)}
+
+
+def test_encounters_of_one_group_are_counted_before_any_subtotal(spark):
+    noon = dt.datetime(2016, 8, 1, 12)
+    rows = [(f"e{i}", "s", 4, 1.0, 1.0, noon, None, None) for i in range(50)] + [("e0", "s", 5, 1.0, 1.0, noon, None, None)]
+    cells = grid.with_cell(spark.createDataFrame(rows, SIGHTING_SCHEMA)).withColumn("obs_day", F.to_date("ts"))
+    got = summaries.count_encounters(cells).collect()
+    assert sorted((r.species_id, r._n, r._alone, r.encounter_id or "") for r in got) == [(4, 1, 0, "e0"), (4, 49, 49, ""), (5, 1, 0, "e0")]
