@@ -8,7 +8,7 @@ observed period rather than by the data volume, and only then ordered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 SESSION_GAP_MINUTES = 30
 
@@ -41,22 +41,34 @@ def merge_per_second(parts: DataFrame) -> DataFrame:
             .agg(F.sum("_n").alias("_n"), F.array_distinct(F.flatten(F.collect_list("_species"))).alias("_species")))
 
 
+def _joined_by_gap(rows: DataFrame, by: list[str], gap: Column) -> DataFrame:
+    """Rows of ``first``, ``last``, ``n`` and ``species`` joined within ``by`` while less than ``gap`` lies between them."""
+    order = Window.partitionBy(*by).orderBy("first")
+    prev = F.lag("last").over(order)
+    starts = rows.withColumn("_start", F.when(prev.isNull() | (F.col("first") >= prev + gap), F.lit(1)).otherwise(F.lit(0)))
+    numbered = starts.withColumn("_session", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return (numbered.groupBy(*by, "_session")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"),
+                 F.array_distinct(F.flatten(F.collect_list("species"))).alias("species")).drop("_session"))
+
+
+def daily_bursts(per_second: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """The sessions of each spawn point within each day: at most a few dozen rows, however busy it is."""
+    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
+    seconds = per_second.select("spawnpoint_id", F.to_date("ts").alias("_day"), F.col("ts").alias("first"), F.col("ts").alias("last"),
+                                F.col("_n").alias("n"), F.col("_species").alias("species"))
+    return _joined_by_gap(seconds, ["spawnpoint_id", "_day"], gap)
+
+
 def sessions_from_seconds(per_second: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Sessions from per-second activity: a new session starts after a gap of ``gap_minutes`` or more."""
-    order = Window.partitionBy("spawnpoint_id").orderBy("ts")
-    prev = F.lag("ts").over(order)
+    """Sessions from per-second activity: a new session starts after a gap of ``gap_minutes`` or more.
+
+    Each day is cut into bursts by itself, and only the bursts of a spawn point are put in order over all days.
+    """
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
-    starts = per_second.withColumn(
-        "_start", F.when(prev.isNull() | (F.col("ts") >= prev + gap), F.lit(1)).otherwise(F.lit(0)))
-    numbered = starts.withColumn("_session", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    # One row per species and second; a second's rows are counted at its first species.
-    each = numbered.select("spawnpoint_id", "_session", "ts", "_n", F.posexplode_outer("_species").alias("_at", "_one"))
-    return (each.groupBy("spawnpoint_id", "_session")
-            .agg(F.min("ts").alias("session_start"),
-                 (F.max("ts") + gap).alias("session_end"),
-                 F.sum(F.when(F.coalesce("_at", F.lit(0)) == 0, F.col("_n")).otherwise(0)).cast("bigint").alias("n"),
-                 F.count_distinct("_one").alias("n_species"))
-            .drop("_session"))
+    return _joined_by_gap(daily_bursts(per_second, gap_minutes), ["spawnpoint_id"], gap).select(
+        "spawnpoint_id", F.col("first").alias("session_start"), (F.col("last") + gap).alias("session_end"),
+        F.col("n").cast("bigint").alias("n"), F.size("species").cast("bigint").alias("n_species"))
 
 
 def spawnpoint_sessions(sightings: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:

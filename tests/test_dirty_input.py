@@ -91,3 +91,13 @@ def test_lookup_files(spark):
     assert found == {1: ("Ant", None, None, None), 4: ("bee", 1, 2, 3)}
     ranked = [tuple(r) for r in lookup_files.read_rarity_lines(lines[1], lines[0]).orderBy("rarity_pos").collect()]
     assert ranked == [(1, "bee", 5, 4), (2, "ant", 7, 1), (3, "Ant", None, 1), (4, "", 1, -1), (5, "cow", None, -1)]
+
+
+def test_a_busy_spawn_point_is_put_in_order_by_day(spark):
+    rows = spark.sql("SELECT 's' AS spawnpoint_id, int(id % 3) AS species_id, timestamp_ntz'2016-08-01 12:00:00' + make_dt_interval(0, 0, id * 10) AS ts "
+                     "FROM range(1000)")
+    seconds = activity.per_second_activity(rows)
+    assert activity.daily_bursts(seconds).count() == 8
+    session = activity.sessions_from_seconds(seconds).collect()
+    assert [(r.session_start, r.session_end, r.n, r.n_species) for r in session] == [
+        (datetime(2016, 8, 1, 12), datetime(2016, 8, 8, 11), 1000, 3)]
