@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,9 @@ SILENT_HOURS = 24
 _MICROSECONDS = 3_600_000_000
 _EPOCH = "1970-01-01 00:00:00"
 _CHANGES = "spawnpoint_id string, last_us bigint, resumed_us bigint, gone boolean"
+_KEPT = "is_scan boolean, encounter_id string, spawnpoint_id string, species_id int, ts timestamp_ntz"
+_MATCHES = ("encounter_id string, spawnpoint_id string, species_id int, ts timestamp_ntz, scan_encounter_id string, "
+            "scan_ts timestamp_ntz")
 _ALERT_COLUMNS = ["spawnpoint_id", "last_ts", "alert_ts", "resumed_ts"]
 
 
@@ -124,22 +128,57 @@ WHERE coalesce(next_ts, (SELECT max(ts) FROM sightings)) >= ts + INTERVAL {SILEN
 """
 
 
-def scanned_sightings(sightings: DataFrame, scans: DataFrame, late: str | None = None) -> DataFrame:
-    """Every sighting with every scan of its spawn point in the hour before it, from two streams.
+def matching_scans(sightings: DataFrame, scans: DataFrame) -> DataFrame:
+    """Every sighting with every scan of its spawn point in the hour before it.
 
-    ``scans`` has ``spawn_id``, ``scan_ts`` and ``scan_encounter_id``. Either side may arrive first. By
-    default all rows are remembered, so the latest ones still find their partners. With ``late``,
-    such as ``"2 days"``, rows that come later than that may go unmatched, and the
-    state drops what no row in time can match any more.
+    Both meet by spawn point and hour, so a busy spawn point spreads over many tasks; a scan
+    stands in its own hour and the next.
     """
-    if late:
-        sightings = sightings.withColumn("seen_at", F.col("ts").cast("timestamp")).withWatermark("seen_at", late)
-        scans = scans.withColumn("scanned_at", F.col("scan_ts").cast("timestamp")).withWatermark("scanned_at", late)
-        within = "scanned_at < seen_at AND scanned_at >= seen_at - INTERVAL 1 HOUR"
-    else:
-        within = "scan_ts < ts AND scan_ts >= ts - INTERVAL 1 HOUR"
-    return sightings.join(scans, F.expr(f"spawnpoint_id = spawn_id AND {within}")).select(
-        "encounter_id", "spawnpoint_id", "species_id", "ts", "scan_encounter_id", "scan_ts")
+    def hour(ts: str):
+        return F.floor(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(ts)) / _MICROSECONDS)
+
+    own = sightings.select("encounter_id", "spawnpoint_id", "species_id", "ts", hour("ts").alias("_hour"))
+    reach = scans.select("spawnpoint_id", F.col("encounter_id").alias("scan_encounter_id"), F.col("ts").alias("scan_ts"),
+                         F.explode(F.array(hour("ts"), hour("ts") + 1)).alias("_hour"))
+    return (own.join(reach, ["spawnpoint_id", "_hour"]).filter("scan_ts < ts AND scan_ts >= ts - INTERVAL 1 HOUR")
+            .select("encounter_id", "spawnpoint_id", "species_id", "ts", "scan_encounter_id", "scan_ts"))
+
+
+def scanned_sightings(spark: SparkSession, sightings: DataFrame, scans: DataFrame, output: str, late: str | None = None) -> DataFrame:
+    """Match streams of ``sightings`` and ``scans`` (``spawn_id``, ``scan_ts``, ``scan_encounter_id``); returns all matches.
+
+    Each batch keeps its rows below ``output``/rows by day and appends the matches that it completes to
+    ``output``/matches, in parts that a repeated batch replaces. Either side may arrive
+    first: a batch reads the earlier rows of its own days and those beside them. By default the
+    latest rows still find their partners. With ``late``, such as ``"2 days"``, rows that
+    come later than that may go unmatched, and what no row in time can match is not read again.
+    """
+    both = (sightings.select(F.lit(False).alias("is_scan"), "encounter_id", "spawnpoint_id", "species_id", "ts")
+            .unionByName(scans.select(F.lit(True).alias("is_scan"), F.col("scan_encounter_id").alias("encounter_id"),
+                                      F.col("spawn_id").alias("spawnpoint_id"), F.lit(None).cast("int").alias("species_id"),
+                                      F.col("scan_ts").alias("ts")))
+            .filter("spawnpoint_id IS NOT NULL AND ts IS NOT NULL"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("day", F.to_date("ts")).repartition("day").write.mode("overwrite").partitionBy("day").parquet(
+            batch_part(f"{output}/rows", batch_id))
+        rows = spark.read.schema(f"{_KEPT}, batch bigint, day date").parquet(f"{output}/rows")
+        new, old = rows.filter(F.col("batch") == batch_id), rows.filter(F.col("batch") < batch_id)
+        days = [r[0] for r in new.select("day").distinct().collect()]
+        near = sorted({day + timedelta(days=d) for day in days for d in (-1, 0, 1)})
+        old = old.filter(F.col("day").isin(near)) if near else old.limit(0)
+        if late:
+            new.groupBy("is_scan").agg(F.max("ts").alias("latest")).write.mode("overwrite").parquet(batch_part(f"{output}/clock", batch_id))
+            clock = parts_before(spark, f"{output}/clock", batch_id).groupBy("is_scan").agg(F.max("latest").alias("latest"))
+            first = clock.agg(F.expr(f"min(latest) - INTERVAL '{late}' - INTERVAL 1 HOUR")).first()[0]
+            old = old.filter(F.col("ts") >= F.lit(first)) if first else old
+        matches = matching_scans(new.filter("NOT is_scan"), new.unionByName(old).filter("is_scan")).unionByName(
+            matching_scans(old.filter("NOT is_scan"), new.filter("is_scan")))
+        matches.write.mode("overwrite").parquet(batch_part(f"{output}/matches", batch_id))
+
+    run_available(both, handle, f"{output}/_checkpoint")
+    found = read_parts(spark, f"{output}/matches")
+    return spark.createDataFrame([], _MATCHES) if found is None else found.drop("batch")
 
 
 def stream_scanned_sightings(spark: SparkSession, base_dir: str, output: str | None = None, late: str | None = None) -> DataFrame:
@@ -147,13 +186,10 @@ def stream_scanned_sightings(spark: SparkSession, base_dir: str, output: str | N
 
     Matches are appended to ``output``/matches, each exactly once, also over restarts.
     """
-    output = output or work_dir(spark, "stream_scanned_sightings")
     scans = scanner.scans(table_stream(spark, base_dir, SCANNER_FEED)).select(
         "spawn_id", "scan_ts", F.col("encounter_id").alias("scan_encounter_id"))
-    matches = scanned_sightings(table_stream(spark, base_dir, SIGHTINGS), scans, late)
-    (matches.writeStream.format("parquet").outputMode("append").option("path", f"{output}/matches")
-     .option("checkpointLocation", f"{output}/_checkpoint").trigger(availableNow=True).start().awaitTermination())
-    return spark.read.schema(matches.schema).parquet(f"{output}/matches")
+    return scanned_sightings(spark, table_stream(spark, base_dir, SIGHTINGS), scans,
+                             output or work_dir(spark, "stream_scanned_sightings"), late)
 
 
 STREAM_SCANNED_SIGHTINGS_SQL = f"""

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 
 from spotcast.session import work_dir
 from spotcast.sources import scanner
-from spotcast.sources.tables import SIGHTING_SCHEMA
+from spotcast.sources.tables import SIGHTING_SCHEMA, is_folder
 from spotcast.streaming.spawnpoints import stream_scanned_sightings, stream_silent_spawnpoints
 
 START = datetime(2016, 8, 1)
@@ -80,6 +80,7 @@ def test_matches_of_either_order_survive_restarts(spark):
     expected = sorted([(s, c) for s in ("s1", "s2", "s2") for c in ("c1", "c2")])
     assert sorted((r.encounter_id, r.scan_encounter_id) for r in got.collect()) == expected
     assert stream_scanned_sightings(spark, base, output).count() == len(expected)
+    assert not is_folder(spark, f"{output}/_checkpoint/state")  # no row has to pass through a state store
 
 
 def test_a_limit_on_lateness_lets_old_state_go(spark):
