@@ -2,9 +2,9 @@
 
 Two places are near when, in double arithmetic, |dlat| <= r, |dlng| <= r and
 dlat² + dlng² <= r², with flat degrees and no wrap at ±180.  Spark has no range
-join, so both sides get grid buckets 1% wider than r; one side is repeated into
-its 3 x 3 neighbouring buckets and an equi-join on (day, bucket) finds every
-candidate, after which the exact predicate is applied.  Each pair appears once.
+join, so both sides get grid buckets a little wider than 2 r; one side is repeated into
+every bucket within its reach, four at most, and an equi-join on (day, bucket) finds
+every candidate, after which the exact predicate is applied.  Each pair appears once.
 Inputs are distinct snapped places, so a bucket holds a bounded number of them
 (snapped places lie on a 0.001-degree lattice) and no key can flood a task.
 """
@@ -19,24 +19,20 @@ from spotcast.functions.geo import is_finite
 from spotcast.operators.joins import many_to_one_join
 
 DEFAULT_RADIUS = 0.01
-_NEIGHBOURS = [(i, j) for i in (-1, 0, 1) for j in (-1, 0, 1)]
+# Width of a bucket in radii; above 2, so that a place reaches two buckets at most on each axis.
+BUCKET_RADII = 2.2
 
 
-def _bucket(c, width: float):
-    return F.floor(c / F.lit(width))
-
-
-def _in_buckets(df: DataFrame, columns: tuple[str, str], width: float, repeat: bool) -> DataFrame:
-    """Rows with finite places in their own bucket or, if ``repeat``, in all nine around it."""
+def in_buckets(df: DataFrame, columns: tuple[str, str], radius: float, repeat: bool) -> DataFrame:
+    """Rows with finite places in their own bucket or, if ``repeat``, in every bucket within ``radius``."""
     lat, lng = (F.col(c) for c in columns)
+    width, reach = F.lit(radius * BUCKET_RADII), F.lit(radius * 1.01)
     placed = df.filter(is_finite(lat) & is_finite(lng))
     if not repeat:
-        return placed.withColumns({"_bx": _bucket(lat, width), "_by": _bucket(lng, width)})
-    offsets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in _NEIGHBOURS])
-    return (placed.withColumn("_o", F.explode(offsets))
-            .withColumn("_bx", F.try_add(_bucket(lat, width), F.col("_o.i")))
-            .withColumn("_by", F.try_add(_bucket(lng, width), F.col("_o.j")))
-            .drop("_o"))
+        return placed.withColumns({"_bx": F.floor(lat / width), "_by": F.floor(lng / width)})
+    for name, c in (("_bx", lat), ("_by", lng)):
+        placed = placed.withColumn(name, F.explode(F.array_distinct(F.array(F.floor((c - reach) / width), F.floor((c + reach) / width)))))
+    return placed
 
 
 def radius_pairs(left: DataFrame, right: DataFrame, radius: float = DEFAULT_RADIUS,
@@ -49,11 +45,10 @@ def radius_pairs(left: DataFrame, right: DataFrame, radius: float = DEFAULT_RADI
     """
     if not radius > 0:
         raise ValueError("radius must be positive")
-    width = radius * 1.01
     la, lo = left_cols
     ra, ro = right_cols
-    lhs = _in_buckets(left, left_cols, width, repeat_left)
-    rhs = _in_buckets(right, right_cols, width, not repeat_left)
+    lhs = in_buckets(left, left_cols, radius, repeat_left)
+    rhs = in_buckets(right, right_cols, radius, not repeat_left)
     dlat = F.col(la) - F.col(ra)
     dlng = F.col(lo) - F.col(ro)
     r2 = radius * radius
@@ -71,6 +66,29 @@ def nearest_match(pairs: DataFrame, key=("lat", "lng", "obs_day"),
             .select(*key, "_m.w_lat", "_m.w_lng", *[f"_m.{c}" for c in carry], "_m.dist2"))
 
 
+def nearest_within(keys: DataFrame, places: DataFrame, radius: float = DEFAULT_RADIUS, few_keys: bool = False,
+                   key=("lat", "lng", "obs_day"), carry=("rainfall", "temp_f")) -> DataFrame:
+    """The :func:`nearest_match` of the :func:`radius_pairs` of distinct ``keys`` and ``places``, without keeping the pairs.
+
+    A first pass over the buckets finds only how near the nearest place is, a second one
+    which place that was, so what is sorted and shuffled grows with keys and places,
+    however many of them are near each other. ``few_keys`` repeats keys into buckets
+    instead of places.
+    """
+    if not radius > 0:
+        raise ValueError("radius must be positive")
+    bucket = ["obs_day", "_bx", "_by"]
+    placed = in_buckets(places, ("w_lat", "w_lng"), radius, not few_keys)
+    dlat, dlng = F.col("lat") - F.col("w_lat"), F.col("lng") - F.col("w_lng")
+    dist2 = dlat * dlat + dlng * dlng
+    near = (F.abs(dlat) <= radius) & (F.abs(dlng) <= radius) & (dist2 <= radius * radius)
+    own = [*key, "_bx", "_by"]
+    least = (in_buckets(keys.select(*key), ("lat", "lng"), radius, few_keys).join(placed, bucket).filter(near)
+             .groupBy(*own).agg(F.min(dist2).alias("dist2")))
+    found = nearest_match(least.join(placed, bucket).filter(near & (dist2 == F.col("dist2"))), own, carry).drop("_bx", "_by")
+    return nearest_match(found, key, carry) if few_keys else found
+
+
 def near_places(keys: DataFrame, radius: float) -> DataFrame:
     """Pairs of different places of one day within ``radius``, each in both orders: ``obs_day``, ``node``, ``nbr``."""
     right = keys.select("obs_day", F.col("lat").alias("w_lat"), F.col("lng").alias("w_lng"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 from spotcast.functions.formatting import day_text, double_text
 from spotcast.functions.geo import snap_exact
 from spotcast.operators.joins import salted_join
-from spotcast.operators.proximity import DEFAULT_RADIUS, nearest_match, radius_pairs
+from spotcast.operators.proximity import DEFAULT_RADIUS, nearest_within, radius_pairs
 from spotcast.sources.tables import KEY_COLUMNS, SIGHTING_COLUMNS
 
 MEASURES = ["rainfall", "temp_f"]
@@ -66,10 +66,9 @@ def cache_as_right(cache: DataFrame) -> DataFrame:
     return cache.select("obs_day", F.col("lat").alias("w_lat"), F.col("lng").alias("w_lng"), *MEASURES)
 
 
-def cache_pairs(keys: DataFrame, cache: DataFrame, radius: float = DEFAULT_RADIUS,
-                few_keys: bool = False) -> DataFrame:
+def cache_pairs(keys: DataFrame, cache: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFrame:
     """Every same-day (key, cached place) pair within ``radius``."""
-    return radius_pairs(keys.select(*KEY_COLUMNS), cache_as_right(cache), radius, repeat_left=few_keys)
+    return radius_pairs(keys.select(*KEY_COLUMNS), cache_as_right(cache), radius)
 
 
 def nearest_weather(keys: DataFrame, cache: DataFrame, radius: float = DEFAULT_RADIUS,
@@ -78,7 +77,7 @@ def nearest_weather(keys: DataFrame, cache: DataFrame, radius: float = DEFAULT_R
 
     ``few_keys`` tells that the keys are fewer than the cache's rows.
     """
-    return nearest_match(cache_pairs(keys, cache, radius, few_keys))
+    return nearest_within(keys, cache_as_right(cache), radius, few_keys)
 
 
 def cache_misses(keys: DataFrame, matches: DataFrame) -> DataFrame:

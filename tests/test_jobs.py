@@ -65,6 +65,21 @@ def test_nearest_match_tie_break(spark):
     assert (row.w_lat, row.w_lng, row.rainfall) == (-0.005, 0.0, 2.0)
 
 
+def test_nearest_within_equals_the_nearest_pair(spark):
+    import random
+    rng = random.Random(8)
+    keys = {(rng.randint(-50, 50) / 1000, rng.randint(-50, 50) / 1000, 1) for _ in range(300)}
+    cache = {(rng.randint(-50, 50) / 1000, rng.randint(-50, 50) / 1000, 1) for _ in range(200)}
+    left = spark.createDataFrame(sorted(keys), "lat double, lng double, obs_day int")
+    right = (spark.createDataFrame(sorted(cache), "w_lat double, w_lng double, obs_day int")
+             .withColumns({"rainfall": F.col("w_lat"), "temp_f": F.lit(None).cast("double")}))
+    expected = sorted(map(str, proximity.nearest_match(proximity.radius_pairs(left, right)).collect()))
+    for few_keys in (False, True):
+        assert sorted(map(str, proximity.nearest_within(left, right, few_keys=few_keys).collect())) == expected
+    copies = proximity.in_buckets(right, ("w_lat", "w_lng"), 0.01, repeat=True)
+    assert copies.count() < 4 * len(cache)
+
+
 def test_salted_join_equals_plain_join(spark):
     rows = spark.createDataFrame([(k % 3, i) for i, k in enumerate([0] * 50 + [1] * 5 + [2])], "k int, i int")
     lookup = spark.createDataFrame([(0, "a"), (1, "b")], "k int, v string")
