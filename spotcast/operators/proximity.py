@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from spotcast.functions.geo import is_finite
 from spotcast.operators.joins import many_to_one_join
@@ -111,12 +111,23 @@ def _follow(labels: DataFrame) -> DataFrame:
             .withColumn("label", F.least("label", F.coalesce("_ll", "label"))).drop("_ll"))
 
 
+def merged_places(keys: DataFrame, radius: float) -> DataFrame:
+    """Distinct ``keys`` with the least place of their square as ``node``, if it is within ``radius``, else their own."""
+    side = F.lit(radius * 0.7)
+    square = Window.partitionBy("obs_day", F.floor(F.col("lat") / side), F.floor(F.col("lng") / side))
+    dlat, dlng = F.col("lat") - F.col("node.lat"), F.col("lng") - F.col("node.lng")
+    near = (F.abs(dlat) <= radius) & (F.abs(dlng) <= radius) & (dlat * dlat + dlng * dlng <= radius * radius)
+    return (keys.select("lat", "lng", "obs_day").distinct().withColumn("node", F.min(F.struct("lat", "lng")).over(square))
+            .withColumn("node", F.when(near, F.col("node")).otherwise(F.struct("lat", "lng"))))
+
+
 def proximity_clusters(spark: SparkSession, keys: DataFrame, work: str, radius: float = DEFAULT_RADIUS,
                        max_rounds: int | None = None) -> DataFrame:
     """Connected components of same-day places linked by the proximity rule.
 
-    Every place points at a label, initially the least of itself and its
-    neighbours.  Each round (i) takes the least label seen across each edge,
+    Places in one small square are all near each other, so the least of them stands for
+    all (:func:`merged_places`), and only links between different ones are kept.  Each of these points
+    at a label, initially the least of itself and its neighbours.  Each round (i) takes the least label seen across each edge,
     (ii) hooks the root a label points to onto a smaller label seen across an
     edge, so whole label trees merge rather than single places, and (iii) follows
     labels two hops (pointer jumping).  Rounds stop when no label changes; the
@@ -129,8 +140,10 @@ def proximity_clusters(spark: SparkSession, keys: DataFrame, work: str, radius:
         df.write.mode("errorifexists").parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
-    nodes = keys.select("obs_day", F.struct("lat", "lng").alias("node")).distinct()
-    edges = written(near_places(keys, radius), "edges")
+    places = written(merged_places(keys, radius), "places")
+    nodes = places.select("obs_day", "node").distinct()
+    right = places.select("obs_day", F.col("lat").alias("w_lat"), F.col("lng").alias("w_lng"), F.col("node").alias("nbr"))
+    edges = written(radius_pairs(places, right, radius).filter("node != nbr").select("obs_day", "node", "nbr").distinct(), "edges")
     first = edges.groupBy("obs_day", "node").agg(F.min("nbr").alias("_m"))
     labels = written(nodes.join(first, ["obs_day", "node"], "left")
                      .select("obs_day", "node",
@@ -155,8 +168,8 @@ def proximity_clusters(spark: SparkSession, keys: DataFrame, work: str, radius:
         if labels.filter("_changed").limit(1).count() == 0:
             break
         labels = labels.drop("_changed")
-    labels = labels.drop("_changed")
-    sizes = labels.groupBy("obs_day", "label").agg(F.count(F.lit(1)).alias("comp_size"))
-    return (many_to_one_join(labels, sizes, ["obs_day", "label"], "inner")
-            .select(F.col("node.lat").alias("lat"), F.col("node.lng").alias("lng"), "obs_day",
+    found = places.join(labels.drop("_changed"), ["obs_day", "node"])
+    sizes = found.groupBy("obs_day", "label").agg(F.count(F.lit(1)).alias("comp_size"))
+    return (many_to_one_join(found, sizes, ["obs_day", "label"], "inner")
+            .select("lat", "lng", "obs_day",
                     F.col("label.lat").alias("comp_lat"), F.col("label.lng").alias("comp_lng"), "comp_size"))

@@ -101,3 +101,11 @@ def test_a_busy_spawn_point_is_put_in_order_by_day(spark):
     session = activity.sessions_from_seconds(seconds).collect()
     assert [(r.session_start, r.session_end, r.n, r.n_species) for r in session] == [
         (datetime(2016, 8, 1, 12), datetime(2016, 8, 8, 11), 1000, 3)]
+
+
+def test_crowded_places_keep_few_links(spark):
+    places = [(1, i / 1000, j / 1000) for i in range(30) for j in range(30)] + [(1, 1e18, 0.0), (1, 2e18, 0.0), (1, float("inf"), 0.0)]
+    work = work_dir(spark, "t")
+    found = proximity_clusters(spark, spark.createDataFrame(places, "obs_day int, lat double, lng double"), work)
+    assert sorted({(r.comp_lat, r.comp_size) for r in found.collect()}) == [(0.0, 900), (1e18, 1), (2e18, 1), (float("inf"), 1)]
+    assert spark.read.parquet(f"{work}/edges").count() < 900
