@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from spotcast.functions.geo import is_finite
+from spotcast.operators.joins import checked_broadcast, shuffled
 from spotcast.operators.proximity import DEFAULT_RADIUS, near_places
 from spotcast.sources.tables import KEY_COLUMNS
 
@@ -43,7 +44,8 @@ def nearest_places(keys: DataFrame, places: DataFrame, k: int = 3) -> DataFrame:
             F.min("w_lng").alias("_w"), F.max("w_lng").alias("_o"))
         least = [F.greatest(F.col(a) - c, c - F.col(b), F.lit(0.0)) for c, a, b in ((lat, "_s", "_e"), (lng, "_w", "_o"))]
         most = [F.greatest(F.abs(c - F.col(a)), F.abs(c - F.col(b))) for c, a, b in ((lat, "_s", "_e"), (lng, "_w", "_o"))]
-        found = search.join(boxes, ["obs_day", *inside]).withColumns(
+        # A day has few of the largest squares, and every key of it meets them all.
+        found = search.join(shuffled(boxes) if inside else checked_broadcast(boxes), ["obs_day", *inside]).withColumns(
             {"_near": least[0] * least[0] + least[1] * least[1], "_far": most[0] * most[0] + most[1] * most[1]})
         within = F.sum("_n").over(own.orderBy("_far").rangeBetween(Window.unboundedPreceding, Window.currentRow))
         limit = F.min(F.when(F.col("_within") >= k, F.col("_far"))).over(own)
@@ -52,7 +54,7 @@ def nearest_places(keys: DataFrame, places: DataFrame, k: int = 3) -> DataFrame:
                   .select(*KEY_COLUMNS, *inside, *square))
         inside = [*inside, *square]
     dlat, dlng = lat - F.col("w_lat"), lng - F.col("w_lng")
-    return (search.join(places, ["obs_day", *inside]).drop(*inside)
+    return (search.join(shuffled(places), ["obs_day", *inside]).drop(*inside)
             .withColumn("dist2", dlat * dlat + dlng * dlng)
             .withColumn("rank", F.row_number().over(own.orderBy("dist2", "w_lat", "w_lng"))).filter(F.col("rank") <= k))
 

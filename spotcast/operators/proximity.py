@@ -16,7 +16,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from spotcast.functions.geo import is_finite
-from spotcast.operators.joins import many_to_one_join
+from spotcast.operators.joins import many_to_one_join, shuffled
 
 DEFAULT_RADIUS = 0.01
 # Width of a bucket in radii; above 2, so that a place reaches two buckets at most on each axis.
@@ -78,7 +78,7 @@ def nearest_within(keys: DataFrame, places: DataFrame, radius: float = DEFAULT_R
     if not radius > 0:
         raise ValueError("radius must be positive")
     bucket = ["obs_day", "_bx", "_by"]
-    placed = in_buckets(places, ("w_lat", "w_lng"), radius, not few_keys)
+    placed = shuffled(in_buckets(places, ("w_lat", "w_lng"), radius, not few_keys))
     dlat, dlng = F.col("lat") - F.col("w_lat"), F.col("lng") - F.col("w_lng")
     dist2 = dlat * dlat + dlng * dlng
     near = (F.abs(dlat) <= radius) & (F.abs(dlng) <= radius) & (dist2 <= radius * radius)

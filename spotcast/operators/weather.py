@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from spotcast.functions.formatting import day_text, double_text
 from spotcast.functions.geo import snap_exact
-from spotcast.operators.joins import salted_join
+from spotcast.operators.joins import salted_join, shuffled
 from spotcast.operators.proximity import DEFAULT_RADIUS, nearest_within, radius_pairs
 from spotcast.sources.tables import KEY_COLUMNS, SIGHTING_COLUMNS
 
@@ -82,7 +82,7 @@ def nearest_weather(keys: DataFrame, cache: DataFrame, radius: float = DEFAULT_R
 
 def cache_misses(keys: DataFrame, matches: DataFrame) -> DataFrame:
     """Keys that no cached weather serves: the lookups an enrichment run must make."""
-    return keys.join(matches.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
+    return keys.join(shuffled(matches.select(*KEY_COLUMNS)), KEY_COLUMNS, "left_anti")
 
 
 def fetch_missing(misses: DataFrame, fetched: DataFrame) -> DataFrame:

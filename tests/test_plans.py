@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from spotcast.plans import cleaning, enrichment, ingest, maps, species_reports
+from spotcast.plans import cleaning, enrichment, ingest, lookups, maps, species_reports
 
 
 def _plan(df) -> str:
@@ -35,6 +35,11 @@ def test_no_cartesian_or_nested_loop_join(spark, small_dir, job):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+def test_only_the_largest_squares_are_sent_to_every_task(spark, small_dir):
+    assert _plan(enrichment.cache_misses(spark, small_dir)).count("BroadcastHashJoin") == 0
+    assert _plan(lookups.nearest_weather_places(spark, small_dir)).count("BroadcastHashJoin") == 1
+
+
 @pytest.mark.parametrize("module", [maps, cleaning, species_reports, ingest, enrichment])
 def test_no_python_evaluation(spark, small_dir, module):
     for name in dir(module):
