@@ -1,7 +1,7 @@
 """Recurring lines of different documents, found through a tree of line templates.
 
-A line goes down a tree: by its number of words, then by its leading words; a node with
-too many lines branches by further words. Words with a digit count as variable from
+A line goes down a tree: by its number of words, then by its leading words, as many in
+a large table as in a small one. Words with a digit count as variable from
 the start. In a leaf, each line joins the template it agrees with in most places, and
 the places where they differ become variable. A template that recurs in documents that
 are otherwise different is boilerplate, and its lines are dropped. The longer a line,
@@ -18,6 +18,7 @@ a template with enough others are compared in this way.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,8 +36,6 @@ from spotcast.sources.tables import read_table
 NEEDED_DOCUMENTS = ((50, 2), (25, 3), (3, 5), (0, 10))
 BYTES_PER_WORD = 8
 LEADING_WORDS = 3
-# Lines that a leaf should hold at most; each further multiple of it adds a leading word.
-LEAF_LINES = 1_000
 # A line joins a template that it agrees with in so many places and in this share of all.
 LEAST_FIXED_WORDS, LEAST_FIXED_SHARE = 6, 0.6
 # Lines of several leaves that one task matches.
@@ -96,22 +95,30 @@ def merged_lines(words: np.ndarray) -> np.ndarray:
     """For every row of a leaf, the row whose template it joined; its own if it began one.
 
     Rows are lines of one length, a number per word. Place by place, a template keeps
-    what all its lines agree on.
+    what all its lines agree on. Agreeing in ``needed`` places means agreeing in one of any
+    ``length - needed + 1``, so a line is compared only with the templates that began with
+    one of its rarest words there.
     """
     needed = max(LEAST_FIXED_WORDS, int(np.ceil(LEAST_FIXED_SHARE * words.shape[1])))
-    templates, fixed = words.copy(), np.ones(words.shape, bool)
-    began, out = np.zeros(len(words), int), np.zeros(len(words), int)
-    count = 0
-    for i, line in enumerate(words):
-        agree = (templates[:count] == line) & fixed[:count]
-        places = agree.sum(1)
-        best = int(places.argmax()) if count else 0
-        if count and places[best] >= needed:
-            fixed[best] = agree[best]
-        else:
-            best, count = count, count + 1
-            templates[best], fixed[best], began[best] = line, True, i
-        out[i] = began[best]
+    placed = words.astype(np.int64) * words.shape[1] + np.arange(words.shape[1])
+    _, placed, held = np.unique(placed, return_inverse=True, return_counts=True)
+    placed = placed.reshape(words.shape)
+    rarest = np.argsort(held[placed], axis=1, kind="stable")[:, :max(0, words.shape[1] - needed + 1)]
+    # Templates are known by the row that began them.
+    fixed, out = np.ones(words.shape, bool), np.arange(len(words))
+    began_with: dict[int, list[int]] = defaultdict(list)
+    for i, looked_up in enumerate(np.take_along_axis(placed, rarest, 1).tolist()):
+        near = sorted(set().union(*[began_with.get(word, ()) for word in looked_up]))
+        if near:
+            agree = (words[near] == words[i]) & fixed[near]
+            places = agree.sum(1)
+            best = int(places.argmax())
+            if places[best] >= needed:
+                out[i] = near[best]
+                fixed[near[best]] = agree[best]
+                continue
+        for word in placed[i][held[placed[i]] > 1].tolist():
+            began_with[word].append(i)
     return out
 
 
@@ -130,9 +137,6 @@ def line_templates(lines: DataFrame, work: str) -> DataFrame:
     (lines.select("leaf", "line", "words").join(met, "leaf", "left_semi").groupBy("leaf", "line").agg(F.min("words").alias("words"), F.count(F.lit(1)).alias("n"))
      .write.parquet(f"{work}/leaves"))
     found = spark.read.parquet(f"{work}/leaves")
-    large = (found.groupBy("leaf").agg(F.count(F.lit(1)).alias("held")).filter(F.col("held") > LEAF_LINES)
-             .withColumn("depth", LEADING_WORDS + F.ceil(F.col("held") / LEAF_LINES).cast("int")))
-    deeper = F.expr("substring(words, 1, 2 * coalesce(depth, 0))")
     tasks = found.count() // TASK_LINES + 1
 
     def match(table: pa.Table) -> pa.Table:
@@ -147,7 +151,7 @@ def line_templates(lines: DataFrame, work: str) -> DataFrame:
         joined = template != line
         return pa.table({"line": line[joined], "template": template[joined]})
 
-    return (found.join(checked_broadcast(large), "leaf", "left").withColumn("node", F.xxhash64("leaf", F.length("words"), deeper))
+    return (found.withColumn("node", F.xxhash64("leaf", F.length("words")))
             .withColumn("task", F.pmod("node", F.lit(tasks)))
             .select("task", "node", "line", "n", "words").groupBy("task").applyInArrow(match, "line bigint, template bigint"))
 

@@ -200,3 +200,19 @@ def test_places_where_lines_differ_become_variable(make_docs, words):
     own = [words(12) for _ in town]
     docs = make_docs([f"{line}\n{notice.format(t, t[::-1])}" for line, t in zip(own, town)])
     assert [r.text for r in without_recurring_lines(docs).orderBy("doc_id").collect()] == own
+
+
+def test_lines_join_the_same_templates_however_many_others_there_are():
+    rng = np.random.default_rng(5)
+    few = np.repeat(rng.integers(0, 40, (30, 10)), 20, 0)
+    few[np.arange(600), rng.integers(0, 10, 600)] = rng.integers(0, 40, 600)
+    needed, templates, expected = 6, {}, []
+    for i, line in enumerate(few):
+        agree = {began: fixed & (few[began] == line) for began, fixed in templates.items()}
+        best = max(agree, key=lambda began: (agree[began].sum(), -began), default=i)
+        best = best if agree and agree[best].sum() >= needed else i
+        templates[best] = agree[best] if best != i else np.ones(10, bool)
+        expected.append(best)
+    many = np.concatenate([few, rng.integers(100, 60_000, (20_000, 10))]).astype(np.uint16)
+    assert merged_lines(few.astype(np.uint16)).tolist() == expected
+    assert merged_lines(many)[:600].tolist() == expected
