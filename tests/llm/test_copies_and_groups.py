@@ -216,3 +216,18 @@ def test_lines_join_the_same_templates_however_many_others_there_are():
     many = np.concatenate([few, rng.integers(100, 60_000, (20_000, 10))]).astype(np.uint16)
     assert merged_lines(few.astype(np.uint16)).tolist() == expected
     assert merged_lines(many)[:600].tolist() == expected
+
+
+def test_a_template_is_found_among_thousands_of_lines_with_its_leading_words(spark):
+    # Made up: notices that differ in their fourth word, among lines that only begin like them.
+    rng = random.Random(3)
+
+    def made_up(n):
+        return " ".join("".join(rng.choices("abcdefghij", k=7)) for _ in range(n))
+
+    texts = ["\n".join([f"please note that {made_up(1)} offices close early on public holidays this year", *[made_up(15) for _ in range(6)]])
+             for _ in range(12)]
+    texts += ["\n".join(f"please note that {made_up(9)}" for _ in range(150)) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    dropped = {r.doc_id: r.n_dropped for r in without_recurring_lines(docs).collect()}
+    assert dropped == {i: int(i < 12) for i in range(32)}
