@@ -91,7 +91,7 @@ def fetch_missing(misses: DataFrame, fetched: DataFrame) -> DataFrame:
     ``found`` tells whether a response exists; failed lookups keep null measures.
     """
     answers = fetched.select(*KEY_COLUMNS, *MEASURES, F.lit(True).alias("found"))
-    return (misses.select(*KEY_COLUMNS).join(answers, KEY_COLUMNS, "left")
+    return (misses.select(*KEY_COLUMNS).join(shuffled(answers), KEY_COLUMNS, "left")
             .select(*KEY_COLUMNS, *MEASURES, F.coalesce(F.col("found"), F.lit(False)).alias("found")))
 
 
@@ -112,7 +112,7 @@ def cache_stats(cache: DataFrame, keys: DataFrame, matches: DataFrame) -> DataFr
     """
     cached = cache.select(F.lit("cache").alias("_part"), F.lit(False).alias("_hit"))
     matched = (keys.select(*KEY_COLUMNS)
-               .join(matches.select(*KEY_COLUMNS, F.lit(True).alias("_hit")), KEY_COLUMNS, "left")
+               .join(shuffled(matches.select(*KEY_COLUMNS, F.lit(True).alias("_hit"))), KEY_COLUMNS, "left")
                .select(F.lit("key").alias("_part"), F.coalesce(F.col("_hit"), F.lit(False)).alias("_hit")))
     return (cached.unionByName(matched)
             .agg(F.count_if(F.col("_part") == "cache").alias("cache_rows"),
@@ -123,7 +123,7 @@ def cache_stats(cache: DataFrame, keys: DataFrame, matches: DataFrame) -> DataFr
 
 def enrichment_coverage(keys: DataFrame, matches: DataFrame) -> DataFrame:
     """Per day: keys, keys the cache serves, sightings behind them and the served share."""
-    matched = keys.join(matches.select(*KEY_COLUMNS, F.lit(1).alias("_hit")), KEY_COLUMNS, "left")
+    matched = keys.join(shuffled(matches.select(*KEY_COLUMNS, F.lit(1).alias("_hit"))), KEY_COLUMNS, "left")
     return (matched.groupBy("obs_day")
             .agg(F.count(F.lit(1)).alias("n_keys"), F.count("_hit").alias("n_matched"),
                  F.sum("n_sightings").alias("n_sightings"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from spotcast.functions.geo import is_finite
 from spotcast.operators import places, weather
 from spotcast.operators.cache_history import extend_history, with_next_run
+from spotcast.operators.joins import shuffled
 from spotcast.plans import enrichment
 from spotcast.plans.ingest import EXTRACTED_SQL
 from spotcast.plans.sql_terms import MERGED_CACHE, NEAREST, finite
@@ -50,7 +51,7 @@ def cache_reuse_error(spark: SparkSession, base_dir: str) -> DataFrame:
     own = latest_weather(read_table(spark, base_dir, WEATHER_RESPONSES)).select(*KEY_COLUMNS, F.col("temp_f").alias("own_temp"))
     known = [is_finite(F.col(c)) & (F.col(c) != 0.0) for c in ("temp_f", "own_temp")]
     off = F.col("temp_f") - F.col("own_temp")
-    return (enrichment.nearest_weather_match(spark, base_dir).join(own, KEY_COLUMNS).filter(known[0] & known[1])
+    return (enrichment.nearest_weather_match(spark, base_dir).join(shuffled(own), KEY_COLUMNS).filter(known[0] & known[1])
             .groupBy(F.round(F.sqrt("dist2") * 1000).cast("int").alias("distance"))
             .agg(F.count(F.lit(1)).alias("n"), F.avg(off).alias("mean_diff"), F.avg(F.abs(off)).alias("mean_abs_diff"),
                  F.max(F.abs(off)).alias("max_abs_diff")))

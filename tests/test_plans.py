@@ -40,6 +40,11 @@ def test_only_the_largest_squares_are_sent_to_every_task(spark, small_dir):
     assert _plan(lookups.nearest_weather_places(spark, small_dir)).count("BroadcastHashJoin") == 1
 
 
+@pytest.mark.parametrize("job", [lookups.cache_reuse_error, enrichment.cache_stats, enrichment.enrichment_coverage])
+def test_weather_of_keys_is_joined_by_shuffles_on_every_size(spark, small_dir, job):
+    assert "BroadcastHashJoin" not in _plan(job(spark, small_dir))
+
+
 @pytest.mark.parametrize("module", [maps, cleaning, species_reports, ingest, enrichment])
 def test_no_python_evaluation(spark, small_dir, module):
     for name in dir(module):
