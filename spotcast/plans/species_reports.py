@@ -10,6 +10,8 @@ from spotcast.operators import species as species_ops
 from spotcast.operators.grid import has_temperature
 from spotcast.operators.sampling import stratified_sample
 from spotcast.plans.sql_terms import has_temp
+from spotcast.session import sized_tasks, work_dir
+from spotcast.sources.sinks import saved
 from spotcast.sources.tables import RARITY, SIGHTING_COLUMNS, SIGHTINGS, SPECIES, read_table
 
 # Share of a day's rows above which a species counts as dominating that day.
@@ -151,7 +153,9 @@ GROUP BY ALL
 
 def spawnpoint_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per spawn point: rows, encounters, species, first and last time, active days."""
-    return activity.spawnpoint_activity(_sightings(spark, base_dir))
+    sightings = _sightings(spark, base_dir)
+    with sized_tasks(spark, sightings.count()):
+        return saved(spark, activity.spawnpoint_activity(sightings), work_dir(spark, "spawnpoint_activity"))
 
 
 SPAWNPOINT_ACTIVITY_SQL = """
