@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from spotcast.operators import activity, grid, weather
 from spotcast.plans.enrichment import merge_weather_cache
-from spotcast.session import work_dir
+from spotcast.session import sized_tasks, work_dir
 from spotcast.sources import responses as response_source
 from spotcast.sources import scanner, sighting_text
 from spotcast.sources.tables import (BASE_COLUMNS, KEY_COLUMNS, SCANNER_FEED, SIGHTING_COLUMNS,
                                      SIGHTING_LINES, SIGHTINGS, WEATHER_RESPONSES, read_table)
+from spotcast.sources.versions import replaced
 from spotcast.streaming.common import batch_part, parts_before, read_parts, run_available, table_stream
 
 MEASURES = ["rainfall", "temp_f"]
@@ -244,12 +245,14 @@ def stream_spawnpoint_sessions(spark: SparkSession, base_dir: str, output: str |
     def handle(batch: DataFrame, batch_id: int) -> None:
         activity.per_second_activity(batch).write.mode("overwrite").parquet(batch_part(seconds_root, batch_id))
 
-    run_available(table_stream(spark, base_dir, SIGHTINGS), handle, f"{output}/_checkpoint")
+    with sized_tasks(spark, read_table(spark, base_dir, SIGHTINGS).count()):
+        run_available(table_stream(spark, base_dir, SIGHTINGS), handle, f"{output}/_checkpoint")
     parts = read_parts(spark, seconds_root)
     if parts is None:
         return spark.createDataFrame([], "spawnpoint_id string, session_start timestamp_ntz, "
                                          "session_end timestamp_ntz, n bigint, n_species bigint")
-    return activity.sessions_from_seconds(activity.merge_per_second(parts.drop("batch")))
+    with sized_tasks(spark, parts.count()):
+        return replaced(spark, activity.sessions_from_seconds(activity.merge_per_second(parts.drop("batch"))), f"{output}/sessions")
 
 
 # --- what the streams must add up to, stated in DuckDB SQL over the whole tables ----------------
