@@ -356,7 +356,8 @@ def upsert_into(spark: SparkSession, target: str, source: DataFrame, first: Data
         start = find_version(spark, target)
         content = read_version(spark, start) if start else first if first is not None else source.limit(0)
         try:
-            return replaced(spark, upsert(content, source), target, start or Version(0, ()))
+            with sized_tasks(spark, content.count() + source.count()):
+                return replaced(spark, upsert(content, source), target, start or Version(0, ()))
         except VersionConflict:
             continue
 

@@ -36,6 +36,7 @@ def test_larger_tables_get_more_tasks_while_a_job_runs(spark, monkeypatch):
     (jobs, "stream_spawnpoint_sessions"),
     (jobs, "stream_enrich_sightings"),
     (enrichment, "enrich_sightings_weather"),
+    (enrichment, "upsert_enriched_log"),
 ])
 def test_jobs_size_their_tasks_by_the_sightings(spark, small_dir, monkeypatch, module, job):
     class Sized(Exception):
