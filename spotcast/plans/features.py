@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from spotcast.functions.species import FIRE_GROUP
@@ -9,8 +11,9 @@ from spotcast.operators import cleaning, grid
 from spotcast.plans import enrichment
 from spotcast.plans.ingest import CONVERT_SCANNER_FEED_SQL, PARSE_SIGHTING_LINES_SQL, number_sql
 from spotcast.plans.sql_terms import FIRE_IN, band, cell_x, cell_y, finite, has_temp, in_grid, out_of_range, strip
-from spotcast.session import work_dir
+from spotcast.session import sized_tasks, work_dir
 from spotcast.sources import scanner, sighting_text
+from spotcast.sources.sinks import saved
 from spotcast.sources.tables import (BASE_COLUMNS, SCANNER_FEED, SIGHTING_COLUMNS, SIGHTING_LINES, SIGHTINGS, WEATHER_RESPONSES,
                                      read_table)
 from spotcast.sources.versions import replaced
@@ -18,7 +21,8 @@ from spotcast.sources.versions import replaced
 
 def _enriched(spark: SparkSession, base_dir: str, sightings: DataFrame, output: str) -> DataFrame:
     """``sightings`` with coordinates repaired, one per encounter, with the day's weather; saved below ``output``."""
-    first = cleaning.distinct_encounters(cleaning.repair_coordinates(sightings))
+    with sized_tasks(spark, sightings.count()):
+        first = saved(spark, cleaning.distinct_encounters(cleaning.repair_coordinates(sightings)), f"{output}/_first/{uuid.uuid4().hex}")
     run = enrichment.enrich(spark, first, enrichment.merge_weather_cache(spark, base_dir),
                             read_table(spark, base_dir, WEATHER_RESPONSES), output)
     return spark.read.parquet(run.sightings)
@@ -86,7 +90,8 @@ def prediction_features(spark: SparkSession, base_dir: str, output: str | None =
     mean = {c: F.avg(F.when(~F.isnan(c), F.col(c))).alias(c) for c in ("temp_f", "rainfall")}
     days = placed.groupBy("x", "y", "obs_day").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(grid.in_group(FIRE_GROUP)).alias("n_fire"), *mean.values())
-    return replaced(spark, grid.with_week_before(days), f"{output}/features")
+    with sized_tasks(spark, rows.count()):
+        return replaced(spark, grid.with_week_before(days), f"{output}/features")
 
 
 PREDICTION_FEATURES_SQL = f"""

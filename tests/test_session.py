@@ -37,6 +37,7 @@ def test_larger_tables_get_more_tasks_while_a_job_runs(spark, monkeypatch):
     (jobs, "stream_enrich_sightings"),
     (enrichment, "enrich_sightings_weather"),
     (enrichment, "upsert_enriched_log"),
+    (features, "prediction_features"),
 ])
 def test_jobs_size_their_tasks_by_the_sightings(spark, small_dir, monkeypatch, module, job):
     class Sized(Exception):
