@@ -11,16 +11,19 @@ model:
   only their text, so a piece may extend a segmentation if it passes this test with
   the segmentation's last piece.  One piece per position does.
 
-No piece reaches across the start of a run of spaces, so texts are encoded word by
-word, and each Python worker remembers a bounded number of words.
+No piece reaches across the start of a run of spaces, or from letters into punctuation
+if the model keeps them apart, so texts are encoded word by word, and each Python
+worker remembers a bounded number of words.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import accumulate
 from pathlib import Path
 
 import ahocorasick
@@ -35,7 +38,7 @@ from spotcast.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
 # Words, and neighbouring pieces, in each half of a worker's memory.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS, REMEMBERED_NEIGHBOURS = 200_000, 100_000
 # Longer words are encoded anew each time, so that the memory stays small.
 LONGEST_REMEMBERED = 40
 SPACE = "▁"
@@ -68,39 +71,79 @@ class PieceCoder:
         self._encoded = [bytes([int(p.piece[3:5], 16)]) if p.type == _BYTE else p.piece.encode() for p in proto.pieces]
         self._unknown = next(i for i, p in enumerate(proto.pieces) if p.type == _UNKNOWN)
         self._floor = min(self._scores[i] for i in self._ids.values()) - _UNKNOWN_PENALTY
-        self._inside = {p[i:i + 2] for p in self._ids for i in range(len(p) - 1)}
-        self._split = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
+        self._inside = {pair for p in self._ids for pair in zip(p, p[1:])}
+        self._split = re.compile(f"{SPACE}*(?:{self._runs()}[^{SPACE}]{'' if self._bytes else '+'})|{SPACE}+").findall
         self._words = Remembered(self._word, REMEMBERED_WORDS)
-        self._neighbours = Remembered(self._may_follow, REMEMBERED_WORDS)
+        self._neighbours = Remembered(self._may_follow, REMEMBERED_NEIGHBOURS)
+        self._made = Remembered(self._merges, len(self.pieces))
         self._automaton = ahocorasick.Automaton()
         for piece, i in self._ids.items():
             self._automaton.add_word(piece, (i, len(piece)))
         self._automaton.make_automaton()
 
-    def _merged(self, text: str) -> list[str]:
-        """What merging makes of a text of one or two pieces."""
-        parts = list(text)
-        while True:
-            scores = [self._scores[i] if (i := self._ids.get(a + b)) is not None else None
+    def _runs(self) -> str:
+        """Regular expressions for runs of characters that pieces join, such as letters, each followed by ``|``.
+
+        No piece reaches from one run into another, so that "word" and "word," need not both be remembered.
+        Without pieces for single bytes a run of unknown characters is one piece, and words stay whole.
+        """
+        joined: dict[str, set[str]] = {}
+        for pair in self._inside if self._bytes else ():
+            if SPACE not in pair:
+                both = set().union(*[joined.get(c, {c}) for c in pair])
+                joined.update(dict.fromkeys(both, both))
+        groups = {min(group): group for group in joined.values()}
+        return "".join(f"[{''.join(map(re.escape, sorted(group)))}]+|" for group in sorted(groups.values(), key=len, reverse=True))
+
+    def _merges(self, piece: int) -> list[tuple[float, str, str]]:
+        """How merging makes a piece from its characters; empty if it makes something else of them.
+
+        One entry per state: the score of the merge that follows, and the first and the last part.
+        """
+        parts, states = list(self.pieces[piece]), []
+        while len(parts) > 1:
+            scores = [-np.inf if (i := self._ids.get(a + b)) is None else self._scores[i]
                       for a, b in zip(parts, parts[1:])]
-            known = [s for s in scores if s is not None]
-            if not known:
-                return parts
-            at = scores.index(max(known))
+            best = max(scores)
+            if best == -np.inf:
+                return []
+            states.append((best, parts[0], parts[-1]))
+            at = scores.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        return [*states, (-np.inf, parts[0], parts[0])]
 
     def _may_follow(self, pair: int) -> bool:
-        """Whether merging keeps a piece behind another (-1: behind nothing), for both in one number."""
+        """Whether merging keeps a piece behind another (-1: behind nothing), for both in one number.
+
+        Both are made side by side, the merge of the higher score first, unless one across their border comes before.
+        """
         left, right = divmod(pair, len(self.pieces))
-        parts = [self.pieces[i] for i in (left, right) if i >= 0]
-        return self._merged("".join(parts)) == parts
+        behind = self._made[right]
+        if left < 0 or not behind:
+            return bool(behind)
+        before = self._made[left]
+        if not before:
+            return False
+        i = j = 0
+        while True:
+            (left_score, _, last), (right_score, first, _) = before[i], behind[j]
+            across = self._ids.get(last + first)
+            if across is not None and self._scores[across] > left_score and self._scores[across] >= right_score:
+                return False
+            if left_score >= right_score:
+                if left_score == -np.inf:
+                    return True
+                i += 1
+            else:
+                j += 1
 
     def _best_merged(self, word: str, last: list[int], start: list[int]) -> None:
         neighbours, count = self._neighbours, len(self.pieces)
         for end, (piece, length) in self._automaton.iter(word):
             end += 1
             if last[end] < 0 and neighbours[last[end - length] * count + piece]:
-                last[end], start[end] = piece, end - length
+                last[end] = piece
+                start[end] = end - length
 
     def _best_scored(self, word: str, last: list[int], start: list[int]) -> None:
         best = [0.0] + [-np.inf] * len(word)
@@ -132,14 +175,13 @@ class PieceCoder:
         return out[::-1]
 
     def _word(self, word: str) -> bytes:
-        """Identifiers of one word, encoded in parts where no piece holds two neighbouring characters.
-
-        Without pieces for single bytes a run of unknown characters is one piece, and the word stays whole.
-        """
-        cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self._inside] if self._bytes else []
-        if not cuts:
-            return np.array(self._segment(word), np.int32).tobytes()
-        return b"".join(self._remembered(word[a:b]) for a, b in zip([0, *cuts], [*cuts, len(word)]))
+        """Identifiers of one word, encoded in parts where no piece holds two neighbouring characters."""
+        # One byte per neighbouring pair of characters, 0 where no piece holds both.
+        held = bytes(map(self._inside.__contains__, zip(word, word[1:]))) if self._bytes else b""
+        if 0 not in held:
+            return array("i", self._segment(word)).tobytes()
+        ends = list(accumulate(len(run) + 1 for run in held.split(b"\0")))
+        return b"".join([self._remembered(word[a:b]) for a, b in zip([0, *ends], ends)])
 
     def _remembered(self, word: str) -> bytes:
         return self._words[word] if len(word) <= LONGEST_REMEMBERED else self._word(word)
@@ -148,8 +190,9 @@ class PieceCoder:
         """Piece identifiers of a text; an empty text has none."""
         if not text:
             return np.zeros(0, np.int32)
-        text = self._prefix + text.replace(" ", SPACE)
-        return np.frombuffer(b"".join(map(self._remembered, self._split(text))), np.int32)
+        words = self._split(self._prefix + text.replace(" ", SPACE))
+        known = self._words.__getitem__ if max(map(len, words)) <= LONGEST_REMEMBERED else self._remembered
+        return np.frombuffer(b"".join(map(known, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece identifiers; the space put before every text is taken off."""

@@ -51,6 +51,24 @@ def test_long_runs_without_spaces_equal_the_library():
         assert ids.tolist() == library.encode(text) and coder.decode(ids) == text
 
 
+def test_words_are_remembered_once_whatever_punctuation_follows():
+    coder, library = PieceCoder(Path(folder(MODEL)).read_bytes()), sentencepiece.SentencePieceProcessor(model_file=folder(MODEL))
+    text = "tree tree, tree. (tree) tree! tree; tree? дерево дерево, дерево."
+    assert coder.encode(text).tolist() == library.encode(text)
+    words = [w for w in coder._words if w.strip("▁").isalpha()]
+    assert sorted(words) == ["tree", "▁tree", "▁дерево"]
+
+
+def test_neighbours_are_judged_as_merging_leaves_them():
+    coder, library = PieceCoder(Path(folder(MODEL)).read_bytes()), sentencepiece.SentencePieceProcessor(model_file=folder(MODEL))
+    begins = [i for i, p in enumerate(coder.pieces) if p.startswith("▁") and p[1:].isalpha()][::97]
+    follows = [i for i, p in enumerate(coder.pieces) if p.isalpha()][::53]
+    for left in begins:
+        for right in follows:
+            text = (coder.pieces[left] + coder.pieces[right])[1:]
+            assert coder._may_follow(left * len(coder.pieces) + right) == (library.encode(text) == [left, right])
+
+
 def test_unigram_models_get_the_best_score():
     proto = sentencepiece_model_pb2.ModelProto.FromString(Path(folder(MODEL)).read_bytes())
     proto.trainer_spec.model_type = 1
